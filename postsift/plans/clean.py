@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions.ordering import best_row
 from postsift.functions.text import matching_keywords
-from postsift.functions.timeparse import parse_created_at
+from postsift.functions.timeparse import parse_created_at as parse_time
 from postsift.operators import flat, runs, star
 from postsift.plans.corpus import Corpus
 from postsift.sources.landing import Landing
@@ -114,7 +114,7 @@ def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = (land.export_rows.select(F.col("created_at").alias("raw"))
            .unionByName(land.api_pages.select(F.explode("payload.data.created_at").alias("raw")))
            .where(F.col("raw").isNotNull()).distinct())
-    return raw.select("raw", parse_created_at("raw").alias("parsed_at"))
+    return raw.select("raw", parse_time("raw").alias("parsed_at"))
 
 
 def discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:

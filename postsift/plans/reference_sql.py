@@ -16,8 +16,35 @@ def parse_sql(column: str) -> str:
     return PARSE_CREATED_AT_DUCKDB.format(c=column)
 
 
+# Shared definitions: report posts (clean posts of all flat runs with the
+# parsed post time), users of all flat runs and the current human labels.
+SNIPPETS = {
+    "REPORT_POSTS": """
+  SELECT DISTINCT e.status_id AS tweet_id, k.source, k.search_query, e.user_id, e.created_at,
+         e.lang AS language, e.text, e.retweet_count, e.favorite_count AS like_count
+  FROM export_rows e JOIN keyword_runs k ON e.stream = k.stream AND k.format = 'flat'
+""",
+    "CURRENT_LABELS": """
+  SELECT status_id AS tweet_id, sentiment, emotion, topic, entity FROM (
+    SELECT *, row_number() OVER (PARTITION BY status_id ORDER BY labelled_at DESC, annotator ASC) AS rn
+    FROM post_labels) WHERE rn = 1
+""",
+}
+
+
 def reference_sql(name: str) -> str:
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for key, body in SNIPPETS.items():
+        text = text.replace("{{%s}}" % key, body)
+    for key, name in (("USERS", "users_across_runs"), ("SPLIT_MENTIONS", "flat_split_mentions"),
+                      ("API_ANNOTATIONS", "api_clean_annotations"),
+                      ("API_CONTEXT", "api_clean_context_annotations"),
+                      ("FLAT_POSTS", "flat_clean_posts"), ("FLAT_MENTIONS", "flat_clean_mentions"),
+                      ("FLAT_URLS", "flat_clean_urls"), ("FLAT_HASHTAGS", "flat_clean_hashtags"),
+                      ("API_POSTS", "api_clean_posts")):
+        if "{{%s}}" % key in text:
+            text = text.replace("{{%s}}" % key, resources.files(__package__).joinpath(
+                f"{name}.sql").read_text())
     return text.replace("{{PARSE_CREATED_AT}}", parse_sql("created_at"))
 
 
