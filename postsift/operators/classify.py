@@ -19,6 +19,7 @@ The whole text is scored; nothing is cut off.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -157,30 +158,55 @@ ModelFactory = Callable[[], ModelFn]
 _LOADED: dict[int, ModelFn] = {}
 
 
-def _model_udf(factory: ModelFactory, with_score: bool):
+def _loaded(factory: ModelFactory) -> ModelFn:
     key = id(factory)
-    rtype = "struct<label:string,score:double>" if with_score else "string"
+    fn = _LOADED.get(key)
+    if fn is None:
+        fn = _LOADED[key] = factory()
+    return fn
+
+
+def _ship_by_value(factory: ModelFactory) -> None:
+    """Pickle this package and the factory's module by value, so Python
+    workers need neither installed."""
+    from pyspark import cloudpickle
+
+    for name in {__name__.split(".")[0], getattr(factory, "__module__", "").split(".")[0]}:
+        module = sys.modules.get(name)
+        if module is not None and name not in ("__main__", "builtins", ""):
+            cloudpickle.register_pickle_by_value(module)
+
+
+def _model_udf(factory: ModelFactory, with_score: bool):
+    """Iterator Pandas UDF: the model loads once per worker, then labels batches."""
+    _ship_by_value(factory)
+
+    def labels_only(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        fn = _loaded(factory)
+        for texts in batches:
+            present = texts.notna().to_numpy()
+            out = pd.Series([None] * len(texts), dtype=object)
+            values = texts[present].tolist()
+            if values:
+                out[present] = list(fn(values))
+            yield out
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series | pd.DataFrame]:
-        fn = _LOADED.get(key)
-        if fn is None:
-            fn = _LOADED[key] = factory()
+    def with_scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        fn = _loaded(factory)
         for texts in batches:
-            present = texts.notna()
+            present = texts.notna().to_numpy()
+            labels = pd.Series([None] * len(texts), dtype=object)
+            scores = pd.Series([float("nan")] * len(texts), dtype="float64")
             values = texts[present].tolist()
-            outputs = fn(values) if values else []
-            if with_score:
-                labels = pd.Series([None] * len(texts), dtype=object)
-                scores = pd.Series([None] * len(texts), dtype=object)
-                labels[present.to_numpy()] = [o[0] for o in outputs]
-                scores[present.to_numpy()] = [float(o[1]) for o in outputs]
-                yield pd.DataFrame({"label": labels, "score": scores.astype("float64")})
-            else:
-                labels = pd.Series([None] * len(texts), dtype=object)
-                labels[present.to_numpy()] = list(outputs)
-                yield labels
-
-    return F.pandas_udf(run, rtype)
+            if values:
+                outputs = fn(values)
+                labels[present] = [o[0] for o in outputs]
+                scores[present] = [float(o[1]) for o in outputs]
+            yield pd.DataFrame({"label": labels, "score": scores})
+
+    if with_score:
+        return F.pandas_udf(with_scores, "struct<label:string,score:double>")
+    return F.pandas_udf(labels_only, "string")
 
 
 def classify_with(df: DataFrame, models: Mapping[str, ModelFactory], text_col: str = "text",

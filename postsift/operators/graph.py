@@ -56,15 +56,16 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+             max_iter: int = 300) -> DataFrame:
     """PageRank fixed point with uniform teleport and dangling mass spread
     evenly; ranks sum to 1.
 
     Iterates until the largest relative change of any rank is below
     ``tol`` (the error is then a small multiple of ``tol``). Per step: one
-    join of ranks to out-edges, one aggregation by target, and one scalar
-    (the dangling mass) read back to the driver.
+    join of ranks to out-edges and one aggregation by target, written as a
+    checkpoint, then one small aggregate over the checkpoint that yields
+    both the convergence measure and the next step's dangling mass.
     """
     edges = edges.select("src", "dst").distinct()
     nodes = _checkpointed(edges.select(F.col("src").alias("id"))
@@ -79,19 +80,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ranks = _checkpointed(nodes.join(has_out, "id", "left").select(
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
         F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for step in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        new = (ranks.join(contrib, ranks["id"] == contrib["dst"], "left")
-               .select("id", "has_out", F.col("rank").alias("old"),
-                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = _checkpointed(new)
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        ranks = new.drop("old")
-        log.info("pagerank step %d: max relative change %.3g", step, change)
-        if change is not None and change < tol:
+        new = _checkpointed(
+            ranks.join(contrib, ranks["id"] == contrib["dst"], "left")
+            .select("id", "has_out", F.col("rank").alias("old"),
+                    (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
+        ranks, dangling = new.drop("old"), stats["dangling"] or 0.0
+        log.info("pagerank step %d: max relative change %.3g", step, stats["change"])
+        if stats["change"] is not None and stats["change"] < tol:
             break
     return ranks.select(F.col("id").alias("user_id"), "rank")
 
