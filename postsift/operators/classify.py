@@ -3,11 +3,14 @@
 Two backends share one shape (a string label column per task, null
 exactly when the text is null; equal texts get equal labels):
 
-* ``LabelModel``, the default: complement Naive Bayes over hashed word
-  unigrams and bigrams, trained with Spark ML from the human labels in
-  ``post_labels``. Training is one distributed aggregation; scoring is a
-  map-side expression (the model is a fixed-size matrix, 2^16 features per
-  class), so labelling needs no shuffle and no Python worker.
+* ``LabelModel``, the default: linear classifiers over hashed word
+  presence (2^16 features), trained with Spark ML from the human labels in
+  ``post_labels``: complement Naive Bayes (one aggregation pass) for
+  sentiment and emotion, multinomial logistic regression (a few dozen
+  L-BFGS passes) for the many-class topic and entity tasks, where it is
+  markedly more accurate on small label sets. Scoring is a map-side
+  expression over a fixed-size coefficient matrix, so labelling needs no
+  shuffle and no Python worker.
 * ``classify_with``: any user model, as a factory for a function
   ``list[str] -> list[str]`` (optionally with scores), run in an iterator
   Pandas UDF that loads the model once per Python worker and labels Arrow
@@ -25,8 +28,9 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel, NaiveBayes,
+                                       NaiveBayesModel)
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +44,28 @@ FEATURES = "__features"
 _TEXT = "__model_text"
 
 
+# Estimator per task: "nb" (complement Naive Bayes) or "lr" (logistic regression).
+DEFAULT_ESTIMATORS = {"sentiment": "nb", "emotion": "nb", "topic": "lr", "entity": "lr"}
+MODEL_CLASSES = {"nb": NaiveBayesModel, "lr": LogisticRegressionModel}
+
+
 def _featurizer(num_features: int = NUM_FEATURES) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol=_TEXT, outputCol="__tokens", pattern=TOKEN_SEPARATORS),
-        NGram(n=2, inputCol="__tokens", outputCol="__bigrams"),
-        SQLTransformer(statement="SELECT *, concat(__tokens, __bigrams) AS __terms FROM __THIS__"),
-        HashingTF(inputCol="__terms", outputCol=FEATURES, numFeatures=num_features),
+        HashingTF(inputCol="__tokens", outputCol=FEATURES, numFeatures=num_features, binary=True),
     ])
 
 
+def _estimator(kind: str, smoothing: float, max_iter: int, reg_param: float):
+    if kind == "nb":
+        return NaiveBayes(featuresCol=FEATURES, labelCol="__label", modelType="complement",
+                          smoothing=smoothing)
+    if kind == "lr":
+        return LogisticRegression(featuresCol=FEATURES, labelCol="__label", family="multinomial",
+                                  maxIter=max_iter, regParam=reg_param)
+    raise ValueError(f"unknown estimator {kind!r}")
+
+
 def _with_model_text(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn(_TEXT, F.coalesce(F.col(text_col), F.lit("")))
 
@@ -64,7 +81,7 @@ class LabelModel:
     """Trained per-task classifiers over shared text features."""
 
     featurizer: PipelineModel
-    models: dict[str, NaiveBayesModel] = field(default_factory=dict)
+    models: dict[str, NaiveBayesModel | LogisticRegressionModel] = field(default_factory=dict)
     # Per task, the labels seen in training, in model class order. A class
     # never seen cannot be predicted (complement Naive Bayes would
     # otherwise favour it, having no evidence against it).
@@ -81,7 +98,6 @@ class LabelModel:
             model = self.models[task].copy()
             pred, prob, raw = f"__{task}_pred", f"__{task}_prob", f"__{task}_raw"
             model.setPredictionCol(pred).setProbabilityCol(prob).setRawPredictionCol(raw)
-            model.setFeaturesCol(FEATURES)
             out = model.transform(out)
             labels = F.array(*[F.lit(x) for x in self.labels[task]])
             has_text = F.col(text_col).isNotNull()
@@ -97,32 +113,40 @@ class LabelModel:
         self.featurizer.write().overwrite().save(f"{path}/featurizer")
         for task, model in self.models.items():
             model.write().overwrite().save(f"{path}/{task}")
-        rows = [(t, i, label) for t, labels in self.labels.items() for i, label in enumerate(labels)]
-        spark.createDataFrame(rows, "task string, position int, label string").write.mode(
+        kinds = {t: ("lr" if isinstance(m, LogisticRegressionModel) else "nb")
+                 for t, m in self.models.items()}
+        rows = [(t, kinds[t], i, label) for t, labels in self.labels.items()
+                for i, label in enumerate(labels)]
+        spark.createDataFrame(rows, "task string, kind string, position int, label string").write.mode(
             "overwrite").parquet(f"{path}/labels")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LabelModel":
         rows = spark.read.parquet(f"{path}/labels").orderBy("task", "position").collect()
         labels: dict[str, list[str]] = {}
+        kinds: dict[str, str] = {}
         for r in rows:
             labels.setdefault(r["task"], []).append(r["label"])
+            kinds[r["task"]] = r["kind"]
         return cls(PipelineModel.load(f"{path}/featurizer"),
-                   {t: NaiveBayesModel.load(f"{path}/{t}") for t in labels}, labels)
+                   {t: MODEL_CLASSES[kinds[t]].load(f"{path}/{t}") for t in labels}, labels)
 
 
 def train_label_model(examples: DataFrame, tasks: Sequence[str] = tuple(LABEL_SETS),
                       text_col: str = "text", num_features: int = NUM_FEATURES,
-                      smoothing: float = 1.0) -> LabelModel:
+                      estimators: Mapping[str, str] = DEFAULT_ESTIMATORS,
+                      smoothing: float = 1.0, max_iter: int = 30,
+                      reg_param: float = 0.01) -> LabelModel:
     """Fit one classifier per task on rows with a text and that task's label.
 
     ``examples`` holds a text column and one label column per task (values
-    from the task's label set; others are ignored).
+    from the task's label set; others are ignored). The shared features are
+    cached for the duration of training (several passes for regression).
     """
     examples = examples.where(F.col(text_col).isNotNull())
     featurizer = _featurizer(num_features).fit(_with_model_text(examples, text_col))
     features = featurizer.transform(_with_model_text(examples, text_col)).select(
-        FEATURES, *tasks)
+        FEATURES, *tasks).persist()
     # The labels present per task: at most the label-set sizes (a few dozen
     # values), read back as one small aggregate.
     seen_row = features.agg(*[F.collect_set(F.when(F.col(t).isin(LABEL_SETS[t]), F.col(t))).alias(t)
@@ -134,9 +158,9 @@ def train_label_model(examples: DataFrame, tasks: Sequence[str] = tuple(LABEL_SE
             raise ValueError(f"no training rows carry a {task} label")
         rows = (features.withColumn("__label", label_index(present, task))
                 .where(F.col("__label") >= 0).select(FEATURES, "__label"))
-        nb = NaiveBayes(featuresCol=FEATURES, labelCol="__label", modelType="complement",
-                        smoothing=smoothing)
-        models[task], labels[task] = nb.fit(rows), present
+        estimator = _estimator(estimators.get(task, "nb"), smoothing, max_iter, reg_param)
+        models[task], labels[task] = estimator.fit(rows), present
+    features.unpersist()
     return LabelModel(featurizer, models, labels)
 
 
