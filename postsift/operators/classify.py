@@ -3,9 +3,10 @@
 Two backends share one shape (a string label column per task, null
 exactly when the text is null; equal texts get equal labels):
 
-* ``LabelModel``, the default: linear classifiers over hashed word
-  presence (2^16 features), trained with Spark ML from the human labels in
-  ``post_labels``: complement Naive Bayes (one aggregation pass) for
+* ``LabelModel``, the default: linear classifiers over word presence
+  (a vocabulary of the words found in at least two labelled posts, capped
+  at 2^16 words so the model stays a bounded broadcast), trained with
+  Spark ML from the human labels in ``post_labels``: complement Naive Bayes (one aggregation pass) for
   sentiment and emotion, multinomial logistic regression (a few dozen
   L-BFGS passes) for the many-class topic and entity tasks, where it is
   markedly more accurate on small label sets. Scoring is a map-side
@@ -30,7 +31,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel, NaiveBayes,
                                        NaiveBayesModel)
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ from pyspark.sql import types as T
 from postsift.schemas import LABEL_SETS
 
 TOKEN_SEPARATORS = r"[\s,.!?;:\"()]+"
-NUM_FEATURES = 1 << 16
+VOCABULARY_SIZE = 1 << 16
+MIN_POSTS_PER_WORD = 2
 FEATURES = "__features"
 _TEXT = "__model_text"
 
@@ -49,10 +51,12 @@ DEFAULT_ESTIMATORS = {"sentiment": "nb", "emotion": "nb", "topic": "lr", "entity
 MODEL_CLASSES = {"nb": NaiveBayesModel, "lr": LogisticRegressionModel}
 
 
-def _featurizer(num_features: int = NUM_FEATURES) -> Pipeline:
+def _featurizer(vocabulary_size: int = VOCABULARY_SIZE,
+                min_posts: int = MIN_POSTS_PER_WORD) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol=_TEXT, outputCol="__tokens", pattern=TOKEN_SEPARATORS),
-        HashingTF(inputCol="__tokens", outputCol=FEATURES, numFeatures=num_features, binary=True),
+        CountVectorizer(inputCol="__tokens", outputCol=FEATURES, binary=True,
+                        vocabSize=vocabulary_size, minDF=float(min_posts)),
     ])
 
 
@@ -133,9 +137,9 @@ class LabelModel:
 
 
 def train_label_model(examples: DataFrame, tasks: Sequence[str] = tuple(LABEL_SETS),
-                      text_col: str = "text", num_features: int = NUM_FEATURES,
+                      text_col: str = "text", vocabulary_size: int = VOCABULARY_SIZE,
                       estimators: Mapping[str, str] = DEFAULT_ESTIMATORS,
-                      smoothing: float = 1.0, max_iter: int = 30,
+                      smoothing: float = 1.0, max_iter: int = 20,
                       reg_param: float = 0.01) -> LabelModel:
     """Fit one classifier per task on rows with a text and that task's label.
 
@@ -143,10 +147,10 @@ def train_label_model(examples: DataFrame, tasks: Sequence[str] = tuple(LABEL_SE
     from the task's label set; others are ignored). The shared features are
     cached for the duration of training (several passes for regression).
     """
-    examples = examples.where(F.col(text_col).isNotNull())
-    featurizer = _featurizer(num_features).fit(_with_model_text(examples, text_col))
-    features = featurizer.transform(_with_model_text(examples, text_col)).select(
-        FEATURES, *tasks).persist()
+    examples = _with_model_text(examples.where(F.col(text_col).isNotNull()), text_col).select(
+        _TEXT, *tasks).persist()
+    featurizer = _featurizer(vocabulary_size).fit(examples)
+    features = featurizer.transform(examples).select(FEATURES, *tasks).persist()
     # The labels present per task: at most the label-set sizes (a few dozen
     # values), read back as one small aggregate.
     seen_row = features.agg(*[F.collect_set(F.when(F.col(t).isin(LABEL_SETS[t]), F.col(t))).alias(t)
@@ -161,6 +165,7 @@ def train_label_model(examples: DataFrame, tasks: Sequence[str] = tuple(LABEL_SE
         estimator = _estimator(estimators.get(task, "nb"), smoothing, max_iter, reg_param)
         models[task], labels[task] = estimator.fit(rows), present
     features.unpersist()
+    examples.unpersist()
     return LabelModel(featurizer, models, labels)
 
 
