@@ -56,3 +56,16 @@ def label_quality(predicted: DataFrame, corpus: Corpus, task: str) -> DataFrame:
     joined = predicted.join(truth, "tweet_id").join(english, "tweet_id", "left_semi")
     return joined.agg(F.count(F.lit(1)).alias("posts"),
                       F.avg((F.col(task) == F.col("truth")).cast("double")).alias("accuracy"))
+
+
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task, how often the trained classifier agrees with the current
+    human label on English labelled posts (a model quality report)."""
+    c = Corpus(spark, data_dir)
+    predicted = label_model(c).transform(post_texts(c.flat_posts))
+    out = None
+    for task in LABEL_SETS:
+        q = label_quality(predicted.select("tweet_id", task), c, task).select(
+            F.lit(task).alias("task"), "posts", "accuracy")
+        out = q if out is None else out.unionByName(q)
+    return out

@@ -98,6 +98,18 @@ class Landing:
         return table_path(self.root, name)
 
 
+def read_search_pages(spark: SparkSession, path: str, schema=None, multi_line: bool = False) -> DataFrame:
+    """Saved search responses as JSON (one page or one basic record per line).
+
+    Pass the declared schema (for example ``api_pages`` payload's type) to
+    skip inference; nested arrays and structs are read as such.
+    """
+    reader = spark.read.option("multiLine", str(multi_line).lower())
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
 def unwrap_payload(landed: DataFrame, payload: str = "payload") -> DataFrame:
     """Lift the fields of an enveloped record's payload struct to the top."""
     others = [c for c in landed.columns if c != payload]
