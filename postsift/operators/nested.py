@@ -22,10 +22,24 @@ def _run_columns(source: str, search_query: str):
     return [F.lit(source).alias("source"), F.lit(search_query).alias("search_query")]
 
 
-def page_posts(pages: DataFrame, source: str, search_query: str) -> DataFrame:
-    """One row per post element, as a struct column ``p``, with run columns."""
-    return pages.select(*_run_columns(source, search_query),
-                        F.explode("payload.data").alias("p"))
+# Fields of a post each relation needs, as paths under a post element.
+POST_FIELDS = {
+    "id": "id", "author_id": "author_id", "created_at": "created_at", "lang": "lang",
+    "text": "text", "public_metrics": "public_metrics",
+}
+
+
+def page_posts(pages: DataFrame, source: str, search_query: str,
+               fields: dict[str, str] | None = None) -> DataFrame:
+    """One row per post element, as a struct column ``p``, with run columns.
+
+    Only the requested fields are read: each is selected as an array over
+    the page's posts (``payload.data.<path>``), which Parquet prunes to
+    those nested columns, and the arrays are zipped back into posts.
+    """
+    fields = fields or POST_FIELDS
+    zipped = F.arrays_zip(*[F.col(f"payload.data.{path}").alias(name) for name, path in fields.items()])
+    return pages.select(*_run_columns(source, search_query), F.explode(zipped).alias("p"))
 
 
 def api_posts(posts: DataFrame) -> DataFrame:
@@ -43,7 +57,9 @@ def api_posts(posts: DataFrame) -> DataFrame:
 
 def api_users(pages: DataFrame, source: str, search_query: str) -> DataFrame:
     """One user per id: the snapshot with the highest post count."""
-    users = pages.select(F.explode("payload.includes.users").alias("u"))
+    needed = ["id", "name", "username", "description", "location", "public_metrics"]
+    users = pages.select(F.explode(F.arrays_zip(
+        *[F.col(f"payload.includes.users.{f}").alias(f) for f in needed])).alias("u"))
     snapshots = users.select(
         *_run_columns(source, search_query),
         F.col("u.id").alias("user_id"), F.col("u.name").alias("name"),
@@ -58,44 +74,47 @@ def api_users(pages: DataFrame, source: str, search_query: str) -> DataFrame:
     return best.select(*RUN, *USER_FIELDS, "location")
 
 
-def _unnest(posts: DataFrame, array_field: str, alias: str = "e") -> DataFrame:
-    return posts.select(*RUN, F.col("p.id").alias("tweet_id"),
-                        F.explode(f"p.{array_field}").alias(alias))
+def _unnest(pages: DataFrame, source: str, search_query: str, array_field: str,
+            alias: str = "e") -> DataFrame:
+    """One row per element of a post's array field, with the post id."""
+    posts = page_posts(pages, source, search_query, {"id": "id", "items": array_field})
+    return posts.select(*RUN, F.col("p.id").alias("tweet_id"), F.explode("p.items").alias(alias))
 
 
-def api_mentions(posts: DataFrame) -> DataFrame:
-    return (_unnest(posts, "entities.mentions")
+def api_mentions(pages: DataFrame, source: str, search_query: str) -> DataFrame:
+    return (_unnest(pages, source, search_query, "entities.mentions")
             .select(*RUN, "tweet_id", F.col("e.id").alias("user_id"),
                     F.col("e.username").alias("username"))
             .dropna("any").distinct())
 
 
-def api_annotations(posts: DataFrame, threshold: float = 0.9) -> DataFrame:
+def api_annotations(pages: DataFrame, source: str, search_query: str,
+                    threshold: float = 0.9) -> DataFrame:
     """Entity annotations with probability strictly above ``threshold``."""
-    return (_unnest(posts, "entities.annotations")
+    return (_unnest(pages, source, search_query, "entities.annotations")
             .where(F.col("e.probability") > F.lit(threshold))
             .select(*RUN, "tweet_id", F.col("e.type").alias("type"),
                     F.col("e.normalized_text").alias("annotation"))
             .dropna("any").distinct())
 
 
-def api_context_annotations(posts: DataFrame) -> DataFrame:
-    return (_unnest(posts, "context_annotations")
+def api_context_annotations(pages: DataFrame, source: str, search_query: str) -> DataFrame:
+    return (_unnest(pages, source, search_query, "context_annotations")
             .select(*RUN, "tweet_id", F.col("e.domain.name").alias("domain"),
                     F.col("e.entity.name").alias("entity"))
             .dropna("any").distinct())
 
 
-def api_urls(posts: DataFrame) -> DataFrame:
+def api_urls(pages: DataFrame, source: str, search_query: str) -> DataFrame:
     """Links by display form; a null display form is kept."""
-    return (_unnest(posts, "entities.urls")
+    return (_unnest(pages, source, search_query, "entities.urls")
             .select(*RUN, "tweet_id", F.col("e.display_url").alias("display_url"))
             .distinct())
 
 
-def api_hashtags(posts: DataFrame) -> DataFrame:
+def api_hashtags(pages: DataFrame, source: str, search_query: str) -> DataFrame:
     """Hashtags with case kept; a null tag is kept."""
-    return (_unnest(posts, "entities.hashtags")
+    return (_unnest(pages, source, search_query, "entities.hashtags")
             .select(*RUN, "tweet_id", F.col("e.tag").alias("tag"))
             .distinct())
 

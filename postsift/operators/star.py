@@ -15,14 +15,19 @@ from postsift.schemas import CLEAN_POST_COLUMNS, conform
 
 
 def authors_of(users: DataFrame, posts: DataFrame) -> DataFrame:
-    """Users who wrote at least one of ``posts`` (left semi-join)."""
-    return users.join(posts.select("user_id").where(F.col("user_id").isNotNull()),
-                      "user_id", "left_semi")
+    """Users who wrote at least one of ``posts`` (left semi-join).
+
+    The author keys are made distinct first: partial aggregation collapses
+    a very active account before the shuffle, so the join never sees it
+    as a hot key.
+    """
+    keys = posts.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    return users.join(keys, "user_id", "left_semi")
 
 
 def children_of(child: DataFrame, posts: DataFrame) -> DataFrame:
-    """Rows of a child relation whose post is one of ``posts``."""
-    return child.join(posts.select("tweet_id"), "tweet_id", "left_semi")
+    """Rows of a child relation whose post is one of ``posts`` (distinct ids)."""
+    return child.join(posts.select("tweet_id").distinct(), "tweet_id", "left_semi")
 
 
 def attach_authors(posts: DataFrame, users: DataFrame, columns=("username", "followers_count")) -> DataFrame:
@@ -57,11 +62,22 @@ def union_sources(*post_frames: DataFrame) -> DataFrame:
 
 
 def post_facts(posts: DataFrame) -> DataFrame:
-    """One row per post id: likes and retweets (largest non-null, else 0),
-    author (smallest non-null id) and one non-null text."""
+    """One row per post id: likes and retweets (largest non-null, else 0)
+    and author (smallest non-null id). Text is left out so that it is not
+    shuffled; ``texts_of`` fetches it for the few posts that need it."""
     return posts.groupBy("tweet_id").agg(
         F.coalesce(F.max("like_count").cast("bigint"), F.lit(0).cast("bigint")).alias("likes"),
         F.coalesce(F.max("retweet_count").cast("bigint"), F.lit(0).cast("bigint")).alias("retweets"),
         F.min("user_id").alias("author"),
-        F.min("text").alias("text"),
     )
+
+
+def texts_of(posts: DataFrame, ids: DataFrame, max_ids: int) -> DataFrame:
+    """One non-null text (the smallest) for each post in ``ids``.
+
+    ``ids`` holds at most ``max_ids`` rows (a top-k result), so it is
+    broadcast and only those posts' rows reach the aggregation.
+    """
+    small = F.broadcast(ids.select("tweet_id").limit(max_ids))
+    return posts.join(small, "tweet_id", "left_semi").groupBy("tweet_id").agg(
+        F.min("text").alias("text"))

@@ -100,23 +100,28 @@ class Corpus:
 
     @cached_property
     def api_mentions(self) -> DataFrame:
-        return nested.api_mentions(self.api_page_posts)
+        run = self.api_run
+        return nested.api_mentions(self.landing.api_pages, run.source, run.search_query)
 
     @cached_property
     def api_annotations(self) -> DataFrame:
-        return nested.api_annotations(self.api_page_posts)
+        run = self.api_run
+        return nested.api_annotations(self.landing.api_pages, run.source, run.search_query)
 
     @cached_property
     def api_context_annotations(self) -> DataFrame:
-        return nested.api_context_annotations(self.api_page_posts)
+        run = self.api_run
+        return nested.api_context_annotations(self.landing.api_pages, run.source, run.search_query)
 
     @cached_property
     def api_urls(self) -> DataFrame:
-        return nested.api_urls(self.api_page_posts)
+        run = self.api_run
+        return nested.api_urls(self.landing.api_pages, run.source, run.search_query)
 
     @cached_property
     def api_hashtags(self) -> DataFrame:
-        return nested.api_hashtags(self.api_page_posts)
+        run = self.api_run
+        return nested.api_hashtags(self.landing.api_pages, run.source, run.search_query)
 
     @cached_property
     def api_posts_in_languages(self) -> DataFrame:

@@ -56,11 +56,11 @@ def normalize_nested(zone: TableSet, pages: DataFrame, run: runs.Run,
     relations = {
         "posts": nested.api_posts(posts),
         "users": nested.api_users(pages, run.source, run.search_query),
-        "mentions": nested.api_mentions(posts),
-        "annotations": nested.api_annotations(posts),
-        "context_annotations": nested.api_context_annotations(posts),
-        "urls": nested.api_urls(posts),
-        "hashtags": nested.api_hashtags(posts),
+        "mentions": nested.api_mentions(pages, run.source, run.search_query),
+        "annotations": nested.api_annotations(pages, run.source, run.search_query),
+        "context_annotations": nested.api_context_annotations(pages, run.source, run.search_query),
+        "urls": nested.api_urls(pages, run.source, run.search_query),
+        "hashtags": nested.api_hashtags(pages, run.source, run.search_query),
     }
     key = [(run.source, run.search_query)]
     counts = {t: zone.load(t, df, key, mode) for t, df in relations.items()}

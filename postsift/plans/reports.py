@@ -148,11 +148,12 @@ def top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def top_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    facts = star.post_facts(Corpus(spark, data_dir).flat_posts)
-    ranked = _ranked(facts, [F.col("likes").desc(), F.col("retweets").desc(),
-                             F.col("tweet_id").asc()], k)
-    return ranked.select("rank", "tweet_id", "author", F.col("likes").alias("like_count"),
-                         F.col("retweets").alias("retweet_count"), "text")
+    posts = Corpus(spark, data_dir).flat_posts
+    ranked = _ranked(star.post_facts(posts), [F.col("likes").desc(), F.col("retweets").desc(),
+                                              F.col("tweet_id").asc()], k)
+    with_text = ranked.join(star.texts_of(posts, ranked, k), "tweet_id", "left")
+    return with_text.select("rank", "tweet_id", "author", F.col("likes").alias("like_count"),
+                            F.col("retweets").alias("retweet_count"), "text").orderBy("rank")
 
 
 def top_hashtags(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:

@@ -21,7 +21,7 @@ def test_pages_with_missing_parts(spark):
     posts = nested.page_posts(pages, "api", "movie")
     got = sorted((r.tweet_id, r.like_count) for r in nested.api_posts(posts).collect())
     assert got == [("t1", 3), ("t2", None)]
-    assert nested.api_mentions(posts).count() == 0
+    assert nested.api_mentions(pages, "api", "movie").count() == 0
     assert nested.api_users(pages, "api", "movie").count() == 0
 
 
@@ -38,7 +38,7 @@ def test_annotation_threshold_is_strict(spark):
     ann = [dict(probability=p, type="Person", normalized_text=f"n{p}") for p in (0.9, 0.91, None)]
     pages = api_pages(spark, [dict(data=[post(entities=dict(mentions=None, annotations=ann,
                                                              urls=None, hashtags=None))], includes=None)])
-    got = nested.api_annotations(nested.page_posts(pages, "api", "movie")).collect()
+    got = nested.api_annotations(pages, "api", "movie").collect()
     assert [r.annotation for r in got] == ["n0.91"]
 
 
@@ -46,10 +46,9 @@ def test_null_display_url_and_tag_are_kept(spark):
     ents = dict(mentions=[dict(id="m1", username=None), dict(id="m2", username="b")],
                 annotations=[], urls=[dict(display_url=None)], hashtags=[dict(tag=None), dict(tag="Tag")])
     pages = api_pages(spark, [dict(data=[post(entities=ents)], includes=None)])
-    posts = nested.page_posts(pages, "api", "movie")
-    assert [r.display_url for r in nested.api_urls(posts).collect()] == [None]
-    assert sorted((r.tag or "") for r in nested.api_hashtags(posts).collect()) == ["", "Tag"]
-    assert [r.user_id for r in nested.api_mentions(posts).collect()] == ["m2"]
+    assert [r.display_url for r in nested.api_urls(pages, "api", "movie").collect()] == [None]
+    assert sorted((r.tag or "") for r in nested.api_hashtags(pages, "api", "movie").collect()) == ["", "Tag"]
+    assert [r.user_id for r in nested.api_mentions(pages, "api", "movie").collect()] == ["m2"]
 
 
 def test_users_keep_null_description_and_location_tie_break(spark):
