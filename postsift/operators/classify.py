@@ -174,9 +174,32 @@ def post_texts(posts: DataFrame) -> DataFrame:
     return posts.groupBy("tweet_id").agg(F.min("text").alias("text"))
 
 
+def label_posts(model: LabelModel, posts: DataFrame, tasks: Sequence[str] | None = None,
+                score_tasks: Sequence[str] = ()) -> DataFrame:
+    """One row per post id with the labels of one of its non-null texts.
+
+    Rows are scored where they lie (the model is a map-side expression);
+    then per post the labels of the text with the smallest SHA-256 digest
+    are kept. Only digests and labels are shuffled, never the texts, and
+    equal texts always get equal labels. A post without text gets nulls.
+    """
+    tasks = list(tasks or model.models)
+    outputs = tasks + [f"{t}_score" for t in score_tasks]
+    scored = model.transform(posts.select("tweet_id", "text"), tasks=tasks, score_tasks=score_tasks)
+    choice = F.when(F.col("text").isNotNull(),
+                    F.struct(F.sha2(F.col("text"), 256).alias("digest"), *[F.col(c) for c in outputs]))
+    best = scored.groupBy("tweet_id").agg(F.min(choice).alias("__best"))
+    return best.select("tweet_id", *[F.col(f"__best.{c}").alias(c) for c in outputs])
+
+
 def training_examples(posts: DataFrame, current_labels: DataFrame) -> DataFrame:
-    """Texts of labelled posts with their current labels."""
-    return post_texts(posts).where(F.col("text").isNotNull()).join(current_labels, "tweet_id")
+    """Texts of labelled posts with their current labels.
+
+    Posts are narrowed to the labelled ones before one text per post is
+    chosen, so only labelled posts' texts are shuffled.
+    """
+    labelled = posts.join(current_labels.select("tweet_id").distinct(), "tweet_id", "left_semi")
+    return post_texts(labelled).where(F.col("text").isNotNull()).join(current_labels, "tweet_id")
 
 
 # -- pluggable models -------------------------------------------------------

@@ -174,7 +174,7 @@ def slice_star(spark: SparkSession, data_dir: str, languages=SLICE_LANGUAGES,
                start=SLICE_START, end=SLICE_END) -> DataFrame:
     """Sizes of the star after a language and time-range filter."""
     c = Corpus(spark, data_dir)
-    posts = star.slice_posts(c.report_posts, languages, start, end)
+    posts = star.slice_posts(c.report_rows, languages, start, end)
     sizes = [
         posts.select(F.lit("posts").alias("table"), F.count(F.lit(1)).alias("rows")),
         star.authors_of(c.users, posts).select(F.lit("users").alias("table"),

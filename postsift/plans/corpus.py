@@ -75,13 +75,26 @@ class Corpus:
         """Clean posts of all flat runs with their parsed post time."""
         return self.flat_posts.withColumn("post_time", parse_created_at("created_at"))
 
+    @cached_property
+    def report_rows(self) -> DataFrame:
+        """Report post rows for counting: the clean post rows of all flat
+        runs (whole-row distinct, text compared by its SHA-256 digest so the
+        text itself is not shuffled) with the parsed post time. Text is not
+        carried; use ``report_posts`` where it is needed."""
+        rows = self.flat_run_rows.select(
+            F.col("status_id").alias("tweet_id"), "source", "search_query", "user_id",
+            "created_at", F.col("lang").alias("language"),
+            F.sha2(F.col("text"), 256).alias("text_digest"), "retweet_count",
+            F.col("favorite_count").alias("like_count")).distinct()
+        return rows.drop("text_digest").withColumn("post_time", parse_created_at("created_at"))
+
     @cached_property
     def current_labels(self) -> DataFrame:
         return labels.current_labels(self.landing.post_labels)
 
     @cached_property
     def labelled_rows(self) -> DataFrame:
-        return labels.labelled_rows(self.report_posts, self.current_labels)
+        return labels.labelled_rows(self.report_rows, self.current_labels)
 
     # -- response pages ---------------------------------------------------
     @cached_property

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.operators.classify import (LabelModel, post_texts, train_label_model,
+from postsift.operators.classify import (LabelModel, label_posts, train_label_model,
                                          training_examples)
 from postsift.plans.corpus import Corpus
 from postsift.schemas import LABEL_SETS
@@ -19,8 +19,7 @@ def label_model(corpus: Corpus, tasks=tuple(LABEL_SETS)) -> LabelModel:
 def _classify(spark: SparkSession, data_dir: str, task: str, scores=()) -> DataFrame:
     c = Corpus(spark, data_dir)
     model = label_model(c, [task])
-    out = model.transform(post_texts(c.flat_posts), tasks=[task], score_tasks=scores)
-    return out.select("tweet_id", task, *[f"{t}_score" for t in scores])
+    return label_posts(model, c.flat_posts, [task], scores)
 
 
 def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +41,7 @@ def classify_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four labels for every post in one scoring pass."""
     c = Corpus(spark, data_dir)
-    model = label_model(c)
-    out = model.transform(post_texts(c.flat_posts))
-    return out.select("tweet_id", *LABEL_SETS)
+    return label_posts(label_model(c), c.flat_posts, list(LABEL_SETS))
 
 
 def label_quality(predicted: DataFrame, corpus: Corpus, task: str) -> DataFrame:
@@ -62,7 +59,7 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task, how often the trained classifier agrees with the current
     human label on English labelled posts (a model quality report)."""
     c = Corpus(spark, data_dir)
-    predicted = label_model(c).transform(post_texts(c.flat_posts))
+    predicted = label_posts(label_model(c), c.flat_posts, list(LABEL_SETS))
     out = None
     for task in LABEL_SETS:
         q = label_quality(predicted.select("tweet_id", task), c, task).select(

@@ -21,20 +21,20 @@ GRAINS = ("day", "hour")
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = Corpus(spark, data_dir).report_posts
+    posts = Corpus(spark, data_dir).report_rows
     return posts.agg(F.count(F.lit(1)).alias("posts"),
                      F.min("post_time").alias("first_at"),
                      F.max("post_time").alias("last_at"))
 
 
 def volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = Corpus(spark, data_dir).report_posts.where(F.col("post_time").isNotNull())
+    posts = Corpus(spark, data_dir).report_rows.where(F.col("post_time").isNotNull())
     return posts.groupBy(F.to_date("post_time").alias("day")).agg(
         F.count(F.lit(1)).alias("posts"))
 
 
 def volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = Corpus(spark, data_dir).report_posts.where(F.col("post_time").isNotNull())
+    posts = Corpus(spark, data_dir).report_rows.where(F.col("post_time").isNotNull())
     return posts.groupBy(F.date_trunc("hour", "post_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"))
 

@@ -66,11 +66,18 @@ def read_landed(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
 
 @dataclass
 class Landing:
-    """Lazy handles on the landed tables under one root folder."""
+    """Lazy handles on the landed tables under one root folder.
+
+    Post times are UTC instants and reports bucket them by UTC day and
+    hour, so opening a landing pins the session time zone to UTC.
+    """
 
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        self.spark.conf.set("spark.sql.session.timeZone", "UTC")
+
     def table(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
 
