@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from postsift.functions.text import matching_keywords
 
-# Upper bound on configured runs for broadcasting or inlining the table.
+# Upper bound on configured runs read as values (literals) on the driver.
 MAX_RUNS = 10_000
+# Upper bound on the estimated size of a table that is broadcast.
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -31,17 +33,24 @@ class Run:
     format: str
 
 
-def _bounded(runs: DataFrame) -> DataFrame:
-    n = runs.limit(MAX_RUNS + 1).count()
-    if n > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} configured runs; the run table is not configuration")
-    return runs
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its estimated size is within
+    ``max_bytes``; otherwise unchanged, and the planner shuffles both sides
+    (adaptive execution then splits skewed partitions)."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def list_runs(keyword_runs: DataFrame, fmt: str | None = None) -> list[Run]:
     """The configured runs as values (the table is checked to be small)."""
     df = keyword_runs if fmt is None else keyword_runs.where(F.col("format") == fmt)
-    rows = _bounded(df).orderBy("source", "search_query", "stream").collect()
+    rows = df.orderBy("source", "search_query", "stream").limit(MAX_RUNS + 1).collect()
+    if len(rows) > MAX_RUNS:
+        raise ValueError(f"more than {MAX_RUNS} configured runs; the run table is not configuration")
     return [Run(r["stream"], r["source"], r["search_query"], r["keyword"],
                 tuple(r["languages"]) if r["languages"] is not None else None,
                 r["format"]) for r in rows]
@@ -62,10 +71,11 @@ def nested_run(keyword_runs: DataFrame) -> Run:
 def tag_stream_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Raw rows joined to the run reading their stream, with run columns.
 
-    The run table is broadcast (its size is bounded above), so the large
-    side is never shuffled and a stream holding most rows is no hot key.
+    The run table is broadcast when its estimated size is small (it is
+    configuration, a few rows), so the large side is never shuffled and a
+    stream holding most rows is no hot key.
     """
-    runs = F.broadcast(_bounded(runs).select(
+    runs = broadcast_if_small(runs.select(
         F.col("stream").alias("__run_stream"), "source", "search_query"))
     tagged = raw.drop("source").join(runs, raw["stream"] == runs["__run_stream"], "inner")
     return tagged.drop("__run_stream")
@@ -81,7 +91,7 @@ def flat_run_rows(export_rows: DataFrame, keyword_runs: DataFrame) -> DataFrame:
 
 def flat_stream_rows(export_rows: DataFrame, keyword_runs: DataFrame) -> DataFrame:
     """Export rows whose stream is a flat run's, untagged (all runs together)."""
-    streams = F.broadcast(_bounded(flat_runs(keyword_runs)).select(
+    streams = broadcast_if_small(flat_runs(keyword_runs).select(
         F.col("stream").alias("__run_stream")).distinct())
     return export_rows.join(streams, export_rows["stream"] == streams["__run_stream"],
                             "left_semi")

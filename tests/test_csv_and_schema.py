@@ -32,3 +32,28 @@ def test_discover_schema_paths(spark, small_dir):
     assert ("payload.data[].edit_history_tweet_ids[]", "string") in rows
     assert ("emitted_at", "timestamp") in rows
     assert ("payload.data[].entities.annotations[].probability", "double") in rows
+
+
+def test_land_records_hash_identifies_identical_payloads(spark):
+    from postsift.sources.landing import land_records, unwrap_payload
+
+    records = spark.createDataFrame([("1", "a"), ("1", "a"), ("2", "b")], "id string, text string")
+    landed = land_records(records).collect()
+    hashes = [r.payload_hash for r in landed]
+    assert len(set(hashes)) == 2 and all(len(h) == 64 for h in hashes)
+    flat = unwrap_payload(land_records(records))
+    assert sorted(flat.columns) == ["emitted_at", "id", "payload_hash", "text"]
+
+
+def test_read_saved_pages_json(spark, tmp_dir):
+    from postsift.sources.landing import read_search_pages
+
+    # Made-up saved search responses, one JSON document per line.
+    lines = ['{"id": "1", "text": "hi", "edit_history_tweet_ids": ["1"]}',
+             '{"id": "2", "text": "yo, \\"quoted\\"", "edit_history_tweet_ids": ["0", "2"]}']
+    with open(f"{tmp_dir}/pages.json", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    df = read_search_pages(spark, f"{tmp_dir}/pages.json",
+                           "id string, text string, edit_history_tweet_ids array<string>")
+    rows = sorted(df.collect())
+    assert rows[1].text == 'yo, "quoted"' and rows[1].edit_history_tweet_ids == ["0", "2"]
