@@ -56,7 +56,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              max_iter: int = 300) -> DataFrame:
     """PageRank fixed point with uniform teleport and dangling mass spread
     evenly; ranks sum to 1.

@@ -2,8 +2,9 @@
 
 Texts are normalised (lower case, white space collapsed) and cut into
 word 3-shingles. Identical shingle sets are grouped first (similarity 1).
-Each distinct set gets ``bands * rows`` MinHash values, computed with
-built-in hash expressions; sets agreeing on all values of some band
+Each distinct set gets ``bands * rows`` MinHash values from Spark ML's
+``MinHashLSH`` over hashed shingle vectors (compiled, per row); sets
+agreeing on all values of some band
 become candidates, and every candidate pair is verified by its exact
 Jaccard similarity, so no pair below the threshold is returned. With 20
 bands of 5 rows a pair of similarity 0.8 is a candidate with probability
@@ -12,9 +13,13 @@ bands of 5 rows a pair of similarity 0.8 is a candidate with probability
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF, MinHashLSH
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SHINGLE_SPACE = 1 << 24
+
 from postsift.functions.text import normalise_words, word_shingles
 
 
@@ -25,10 +30,15 @@ def shingle_sets(texts: DataFrame, id_col: str = "id", text_col: str = "text") -
     return out.withColumn("set_key", F.sha2(F.array_join("shingles", "\u0001"), 256))
 
 
-def minhash_signature(shingles, num_hashes: int):
-    """Array of ``num_hashes`` minimum hash values of the shingles."""
-    return F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-                       lambda i: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, i))))
+def with_signature(sets: DataFrame, num_hashes: int, seed: int = 17) -> DataFrame:
+    """Add ``sig``: ``num_hashes`` MinHash values of each row's shingles."""
+    vectors = HashingTF(inputCol="shingles", outputCol="__vec", numFeatures=SHINGLE_SPACE,
+                        binary=True).transform(sets)
+    model = MinHashLSH(inputCol="__vec", outputCol="__hashes", numHashTables=num_hashes,
+                       seed=seed).fit(vectors)
+    signed = model.transform(vectors)
+    sig = F.flatten(F.transform("__hashes", lambda v: vector_to_array(v)))
+    return signed.withColumn("sig", sig).drop("__vec", "__hashes")
 
 
 def jaccard(a, b):
@@ -40,7 +50,7 @@ def similar_pairs(texts: DataFrame, threshold: float = 0.8, bands: int = 20, row
     """Pairs (id_a < id_b) with shingle-set Jaccard similarity >= threshold."""
     sets = shingle_sets(texts, id_col, text_col)
     distinct_sets = sets.select("set_key", "shingles").dropDuplicates(["set_key"])
-    signed = distinct_sets.withColumn("sig", minhash_signature(F.col("shingles"), bands * rows))
+    signed = with_signature(distinct_sets, bands * rows)
     buckets = signed.select(
         "set_key",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
