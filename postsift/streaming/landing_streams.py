@@ -11,8 +11,10 @@ key is the largest logged value; ``current_counts`` reads the result
 table that way, and it can be queried while the stream runs.
 
 De-duplication state is kept without a watermark, because a record may
-land again at any later time; use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) for large key sets.
+land again at any later time. It therefore grows with the number of
+distinct keys, so the jobs use the RocksDB state store, which keeps state
+on local disk with snapshots in the checkpoint, instead of executor
+memory. A checkpoint remembers its provider, so restarts keep it.
 """
 
 from __future__ import annotations
@@ -26,9 +28,17 @@ from pyspark.sql.streaming import StreamingQuery
 from postsift.functions.timeparse import parse_created_at
 from postsift.sources.landing import stream_path
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB for queries started from now on."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
 
 def read_landing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
                         fmt: str = "parquet") -> DataFrame:
+    use_rocksdb_state(spark)
     schema = spark.read.format(fmt).load(path).schema
     reader = spark.readStream.format(fmt).schema(schema)
     if files_per_batch:
