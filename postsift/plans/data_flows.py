@@ -6,6 +6,8 @@ folder and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from postsift.sources import csv_files, sync
 from postsift.sources.landing import Landing
 from postsift.streaming import landing_streams as ls
 
+log = logging.getLogger(__name__)
+
 
 def full_refresh_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destination after append, overwrite, append onto an empty destination."""
@@ -36,16 +40,22 @@ def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures per rule; failing rows are written to a quarantine table."""
+    """Failures per rule.
+
+    One pass writes every record under ``status=valid`` (unchanged) or
+    ``status=quarantine`` (with the names of the rules it fails).
+    """
     rows = Landing(spark, data_dir).export_rows
     rules = validate.export_rules()
-    checked = validate.check_rules(rows, rules)
-    _, quarantine = validate.split_valid(checked)
-    path = f"{scratch_dir(spark, 'quarantine')}/export_rows"
-    quarantine.write.mode("overwrite").parquet(path)
+    checked = validate.check_rules(rows, rules).withColumn(
+        "status", F.when(F.size("failed_rules") > 0, "quarantine").otherwise("valid"))
+    path = f"{scratch_dir(spark, 'validated')}/export_rows"
+    checked.write.mode("overwrite").partitionBy("status").parquet(path)
     stored = spark.read.parquet(path)
-    counts = stored.select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(
+    quarantine = stored.where(F.col("status") == "quarantine")
+    counts = quarantine.select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(
         F.count(F.lit(1)).alias("rows"))
+    log.info("valid rows: %s", path + "/status=valid")
     names = spark.createDataFrame([(r,) for r in rules], "rule string")
     return names.join(counts, "rule", "left").select(
         "rule", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))

@@ -58,3 +58,14 @@ def test_discover_schema_lists_every_leaf(spark, small_dir):
     pages = {r.path for r in rows if r.table == "api_pages"}
     assert "payload.includes.users[].public_metrics.tweet_count" in pages
     assert "payload.meta.next_token" in pages
+
+
+def test_validation_splits_every_row_once(spark, small_dir):
+    from postsift.operators import validate
+
+    rows = spark.read.parquet(f"{small_dir}/export_rows.parquet")
+    checked = validate.check_rules(rows, validate.export_rules())
+    valid, quarantine = validate.split_valid(checked)
+    assert valid.count() + quarantine.count() == rows.count()
+    assert valid.columns == rows.columns
+    assert quarantine.where(F.size("failed_rules") == 0).count() == 0
