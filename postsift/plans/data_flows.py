@@ -103,7 +103,8 @@ def streaming_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_dir(spark, "hourly")
     stream = ls.read_landing_stream(spark, land.path("export_rows"))
     ls.start_hourly_volume(stream, f"{work}/log", f"{work}/checkpoint").awaitTermination()
-    return ls.current_counts(spark, f"{work}/log", ["hour"], "posts").select("hour", "posts")
+    view = ls.register_result_view(spark, f"{work}/log", ["hour"], "posts", "hourly_post_volume")
+    return view.select("hour", "posts")
 
 
 def streaming_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

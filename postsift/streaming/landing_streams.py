@@ -70,6 +70,15 @@ def current_counts(spark: SparkSession, log_path: str, keys: list[str], value: s
                                   *[F.min(c).alias(c) for c in others])
 
 
+def register_result_view(spark: SparkSession, log_path: str, keys: list[str], value: str,
+                         name: str) -> DataFrame:
+    """Expose the running result as a named view that reads the latest
+    values whenever it is queried, also while the stream runs."""
+    view = current_counts(spark, log_path, keys, value)
+    view.createOrReplaceTempView(name)
+    return view
+
+
 # -- distinct records ------------------------------------------------------------
 
 def start_dedup_records(stream: DataFrame, passed_path: str, stats_log: str, checkpoint: str,
