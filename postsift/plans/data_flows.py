@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.operators import flat, runs, validate
+from postsift.operators import flat, validate
 from postsift.operators.dimension import merge_snapshots
 from postsift.plans.corpus import Corpus
 from postsift.session import scratch_dir
