@@ -54,14 +54,22 @@ class TableSet:
         return f"`{self.database}`.`{table}`"
 
     def create(self) -> "TableSet":
-        """Create the database and any missing table (never alters existing ones)."""
+        """Create the database and any missing table (never alters existing ones).
+
+        A table opened over a location that already holds data (written by
+        an earlier job) has its partitions recovered from storage, so a
+        table set can be reopened by any later job.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{self.location}'")
+        existing = {r.tableName for r in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()}
         for table, columns in self.tables.items():
             cols = ddl(columns + [("source", "string"), ("search_query", "string")])
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet "
                 f"PARTITIONED BY (source, search_query) LOCATION '{self.location}/{table}'")
+            if table not in existing and _path_exists(self.spark, f"{self.location}/{table}"):
+                self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         return self
 
     def table(self, table: str) -> DataFrame:
@@ -120,6 +128,25 @@ class TableSet:
                         F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows")))
 
 
+def scan_clean(zone: TableSet, table: str, runs: Sequence[Run] | None = None) -> DataFrame:
+    """A stored table's declared columns plus the run columns, optionally
+    only the given runs (a partition filter, so other runs are not read)."""
+    df = zone.table(table)
+    if runs:
+        cond = F.lit(False)
+        for s, q in runs:
+            cond = cond | ((F.col("source") == s) & (F.col("search_query") == q))
+        df = df.where(cond)
+    return df.select(*[c for c, _ in zone.tables[table]], *RUN_COLUMNS)
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def _sql_str(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 

@@ -47,3 +47,17 @@ def test_normalize_job_rerun_changes_nothing(spark, small_dir, tmp_dir):
     first = sorted(jobs.normalize_flat_export(spark, small_dir, f"{tmp_dir}/clean").collect())
     second = sorted(jobs.normalize_flat_export(spark, small_dir, f"{tmp_dir}/clean").collect())
     assert first == second
+
+
+def test_scan_clean_reads_back_one_run(spark, small_dir, tmp_dir):
+    from postsift.plans.corpus import Corpus
+    from postsift.plans.warehouse import clean_zone, scan_clean
+
+    zone_dir = f"{tmp_dir}/clean"
+    jobs.normalize_flat_export(spark, small_dir, zone_dir)
+    zone = clean_zone(spark, zone_dir)
+    got = scan_clean(zone, "hashtags", [("dataset", "oren")])
+    want = Corpus(spark, small_dir).flat_hashtags.where(F.col("search_query") == "oren")
+    assert sorted(got.select("tweet_id", "tag").collect()) == sorted(want.select("tweet_id", "tag").collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
