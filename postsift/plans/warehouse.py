@@ -62,7 +62,8 @@ class TableSet:
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{self.location}'")
-        existing = {r.tableName for r in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()}
+        existing = {r.tableName for r in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
+                    if not r.isTemporary}
         for table, columns in self.tables.items():
             cols = ddl(columns + [("source", "string"), ("search_query", "string")])
             self.spark.sql(
@@ -70,6 +71,7 @@ class TableSet:
                 f"PARTITIONED BY (source, search_query) LOCATION '{self.location}/{table}'")
             if table not in existing and _path_exists(self.spark, f"{self.location}/{table}"):
                 self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+                self.spark.catalog.refreshByPath(f"{self.location}/{table}")
         return self
 
     def table(self, table: str) -> DataFrame:
@@ -130,7 +132,12 @@ class TableSet:
 
 def scan_clean(zone: TableSet, table: str, runs: Sequence[Run] | None = None) -> DataFrame:
     """A stored table's declared columns plus the run columns, optionally
-    only the given runs (a partition filter, so other runs are not read)."""
+    only the given runs (a partition filter, so other runs are not read).
+
+    The table is refreshed first, so data written by another job (or
+    another table set over the same location) is seen.
+    """
+    zone.spark.catalog.refreshTable(zone.name(table))
     df = zone.table(table)
     if runs:
         cond = F.lit(False)
