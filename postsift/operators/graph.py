@@ -1,9 +1,9 @@
 """The mention network: weighted edges, node sizes, PageRank and
 connected components, as iterative DataFrame jobs.
 
-Iterations cut their lineage with ``checkpoint()`` into the session's
-shared checkpoint folder, so a lost executor recomputes one step, not
-the whole history.
+Iterations cut their lineage by writing each step to the session's shared
+checkpoint folder, so a lost executor recomputes one step, not the whole
+history.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.operators import star
-from postsift.session import checkpoint_root
+from postsift.session import checkpoint_root, stored
 
 log = logging.getLogger(__name__)
 
@@ -94,39 +94,55 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
         ranks, dangling = new.drop("old"), stats["dangling"] or 0.0
         log.info("pagerank step %d: max relative change %.3g", step, stats["change"])
         if stats["change"] is not None and stats["change"] < tol:
-            break
-    return ranks.select(F.col("id").alias("user_id"), "rank")
+            return ranks.select(F.col("id").alias("user_id"), "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Component of every node (smallest id in it) by min-label propagation
-    with pointer jumping; edge direction is ignored.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(id, component) of every node on an edge; the label is the smallest id.
 
-    Each step a node takes the smallest label among itself and its
-    neighbours, then the label of its label. Stops when no label changes.
+    ``edges`` has ``src`` and ``dst`` of one type; direction, repeats, loops
+    and nulls are ignored. Alternates two star steps until nothing changes:
+    every node first hangs its larger neighbours on its smallest neighbour,
+    then its smaller ones. Paths shrink by a constant factor a round, so long
+    chains end after a few dozen rounds, and the edges never grow in number.
     """
-    undirected = _checkpointed(
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .where(F.col("a") != F.col("b")).distinct())
-    labels = _checkpointed(undirected.select(F.col("a").alias("id")).distinct()
-                           .withColumn("label", F.col("id")))
-    for step in range(max_iter):
-        neighbour_min = (undirected.join(labels.select(F.col("id").alias("b"), "label"), "b")
-                         .groupBy("a").agg(F.min("label").alias("nl")))
-        stepped = (labels.join(neighbour_min, labels["id"] == neighbour_min["a"], "left")
-                   .select("id", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (stepped.alias("s")
-                  .join(stepped.select(F.col("id").alias("lid"), F.col("label").alias("ll")).alias("j"),
-                        F.col("s.label") == F.col("j.lid"), "left")
-                  .select("id", "old", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = _checkpointed(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
-        log.info("components step %d: changed=%s", step, bool(changed))
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("id").alias("user_id"),
-                                              F.col("label").alias("component"), "size")
+    low, high = F.least("src", "dst"), F.greatest("src", "dst")
+    links = stored(edges.where(F.col("src") != F.col("dst"))
+                   .select(high.alias("high"), low.alias("low")).distinct(), "links")
+    seen = None
+    while (state := _link_state(links)) != seen:
+        seen = state
+        links = stored(_small_star(_large_star(links)), "links")
+        log.info("components: %s links", state[0])
+    tops = links.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
+    return links.select(F.col("high").alias("id"), F.col("low").alias("component")).union(tops)
+
+
+def _link_state(links: DataFrame) -> tuple:
+    digest = F.xxhash64("high", "low").cast("decimal(38,0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("high").alias("node"), F.col("low").alias("other")),
+        F.struct(F.col("low").alias("node"), F.col("high").alias("other")))).alias("e")).select("e.*")
+    least = ends.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    return (links.join(least, links["low"] == least["node"])
+            .select("high", F.col("least").alias("low")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = (links.join(least, "high").where(F.col("low") != F.col("least"))
+             .select(F.col("low").alias("high"), F.col("least").alias("low")))
+    return moved.union(least.select("high", F.col("least").alias("low"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(user_id, component, size): each node's component, named by its smallest id."""
+    labels = component_labels(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("id").alias("user_id"), "component", "size")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times and adaptive execution, which
 # coalesces small shuffles and splits skewed join partitions at run time.
@@ -37,8 +37,9 @@ def build_session(app_name: str = "postsift", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local session in a test), a fresh local
-    folder is created and registered, so ``DataFrame.checkpoint`` works.
+    A local session that names none gets a fresh local folder, registered so
+    that ``DataFrame.checkpoint`` works. On a cluster the setting is required:
+    a machine-local folder would scatter the files over the executors.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -47,6 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rsplit("/", 1)[0]
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all "
+                             "executors share; this session runs on a cluster and names none")
         root = tempfile.mkdtemp(prefix="postsift-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -54,12 +58,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder.
+    """A new, unique path under the shared checkpoint folder.
 
     Jobs that need somewhere to write (a clean zone, a warehouse, a
     stream checkpoint) use one per run, so runs never collide.
     """
-    path = f"{checkpoint_root(spark)}/postsift-{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/postsift-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, computed once and kept as Parquet in the shared folder.
+
+    Cuts the lineage: a lost executor rereads the files instead of repeating
+    the work behind them, and several readers share one computation.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

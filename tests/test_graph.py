@@ -3,6 +3,9 @@
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from postsift.operators import graph
 
@@ -55,6 +58,26 @@ def test_long_chain_component(spark):
     assert {r.component for r in got} == {"n000"} and {r.size for r in got} == {61}
 
 
+def test_shuffled_path_of_ten_thousand_nodes_is_one_component(spark):
+    ids = [f"n{i:05d}" for i in np.random.default_rng(5).permutation(10_000)]
+    pairs = pd.DataFrame({"src": ids[:-1], "dst": ids[1:]})
+    got = graph.connected_components(spark.createDataFrame(pairs)).agg(
+        F.count("user_id"), F.min("component"), F.max("component"), F.max("size")).first()
+    assert tuple(got) == (10_000, "n00000", "n00000", 10_000)
+
+
+def test_components_ignore_loops_repeats_and_nulls(spark):
+    edges = [("a", "a"), ("b", None), ("c", "d"), ("d", "c"), ("c", "d")]
+    got = {tuple(r) for r in graph.connected_components(edges_df(spark, edges)).collect()}
+    assert got == {("c", "c", 2), ("d", "c", 2)}
+    assert graph.connected_components(edges_df(spark, edges[:2])).count() == 0
+
+
+def test_pagerank_reports_ranks_that_did_not_settle(spark):
+    with pytest.raises(RuntimeError):
+        graph.pagerank(edges_df(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("d", "a")]), max_iter=2)
+
+
 def test_mention_edges_drop_self_loops_and_use_smallest_author(spark):
     posts = spark.createDataFrame([("t1", "u2"), ("t1", "u1"), ("t2", None), ("t3", "u5")],
                                   "tweet_id string, user_id string")
