@@ -7,10 +7,12 @@ name: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.llm import line_dedup, mixing, sharding, simhash, top_products
+from postsift.llm import class_lm, line_dedup, mixing, multiset_hash, repeats, segment, sharding, simhash, top_products, toxicity
 from postsift.llm.numbering import numbered
 
 
@@ -27,6 +29,29 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_products.top_products(vectors.where("id % 20 = 0"), vectors, 20)
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the labels is held out of training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    grammar = toxicity.learn(docs, table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity("text", grammar).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's order-free fingerprint, beside that of an edited copy."""
+    return multiset_hash.compare_with_next(table(spark, data_dir, "documents"))
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability; a tenth of the documents is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model, counts = class_lm.train(docs.where(~held_out), "text")
+    scored = class_lm.score(docs, "doc_id", "text", model, counts).withColumnRenamed("id", "doc_id")
+    return scored.withColumn("held_out", held_out)
+
+
 def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's visible text without the lines its site repeats."""
     pages = table(spark, data_dir, "pages").select(
@@ -35,6 +60,13 @@ def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.drop_boilerplate(pages, "site", "text")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes that started earlier."""
+    kept = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and the group it is linked to, over three-word shingles."""
     groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"), "doc_id", "text", 3, 3)
@@ -42,6 +74,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("component").alias("component_id"))
 
 
+def sampled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different tokenizations of every document, by the model in the folder ``TOKENIZER_DIR``."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segment.sampled_pieces(table(spark, data_dir, "documents"), "doc_id", "text", model, 2).withColumnRenamed(
+        "id", "doc_id")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's slot in a mix that tempers the sources' sizes."""
     return mixing.mix(table(spark, data_dir, "documents").select("doc_id", "source"), "source", "doc_id")
