@@ -105,7 +105,8 @@ class RunIndex:
         ends = np.cumsum(self.sizes + 1)
         symbols = np.frombuffer(b"\0".join(contexts) + b"\0", np.uint8).astype(np.int64) + len(contexts)
         symbols[ends - 1] = np.arange(len(contexts))
-        rows, rank, rest = _suffix_order(symbols, int(self.sizes.max()) + 1)
+        left = np.repeat(ends, self.sizes + 1) - 1 - np.arange(len(symbols))
+        rows, rank, rest = _suffix_order(symbols, left, len(contexts))
         before = symbols[rows - 1]
         heads = np.flatnonzero(np.diff(before, prepend=-1))
         self.heads, letters = heads, before[heads]
@@ -140,11 +141,23 @@ class RunIndex:
         return marked
 
 
-def _suffix_order(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The suffix array by prefix doubling; and ranks that are equal for equal passages."""
-    _, rank = np.unique(symbols, return_inverse=True)
-    known, rest = 1, None
-    while known < longest or rest is None:
+def _suffix_order(symbols: np.ndarray, left: np.ndarray, marks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffix array by prefix doubling; and two ranks that are equal for equal passages.
+
+    ``left`` is each place's distance to its end mark, the only symbols below ``marks``.
+    """
+    known = 7  # nine bits for each symbol; what is behind an end mark doesn't matter
+    plain = np.append(np.where(symbols < marks, 0, symbols - marks + 1), np.zeros(known, np.int64))
+    packed = np.zeros(len(symbols), np.int64)
+    for i in range(known):
+        packed = packed * 512 + np.where(left >= i, plain[i:len(symbols) + i], 0)
+    mark = np.where(left < known, np.cumsum(symbols < marks) - (symbols < marks) + 1, 0)
+    order = np.lexsort((mark, packed))
+    new = np.append(False, (np.diff(packed[order]) != 0) | (np.diff(mark[order]) != 0))
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.cumsum(new)
+    half = rest = None
+    while known <= left.max(initial=0) or rest is None:
         if 2 * known > LENGTH and rest is None:  # two overlapping ranks cover a passage
             half, rest = rank, np.append(rank[LENGTH - known:], np.full(LENGTH - known, -1))[:len(rank)]
         later = np.append(rank[known:], np.zeros(min(known, len(rank)), np.int64))[:len(rank)]
@@ -155,7 +168,12 @@ def _suffix_order(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, np.nda
 
 def _index(frame: pd.DataFrame) -> pd.DataFrame:
     """The repeated passages of each context's first occurrence, as runs of places from ``low``."""
-    frame = frame.sort_values(["id", "low"])
+    # Equal passages have equal ``deal``, and a context never repeats itself.
+    alone = ~frame["deal"].duplicated(keep=False)
+    lone, frame = frame[alone], frame[~alone].sort_values(["id", "low"])
+    nothing = pd.DataFrame({"id": lone["id"], "low": lone["low"], "begin": [[]] * len(lone), "end": [[]] * len(lone)})
+    if frame.empty:
+        return nothing
     marked = RunIndex(frame["context"].tolist()).matches()
     ends = np.cumsum(frame["context"].map(len).to_numpy() + 1)
     edge = np.diff(np.concatenate([[0], marked.view(np.int8), [0]]))
@@ -163,8 +181,9 @@ def _index(frame: pd.DataFrame) -> pd.DataFrame:
     of = np.searchsorted(ends, first, "right")
     begins = np.append(0, ends[:-1])
     cuts = np.searchsorted(of, np.arange(1, len(frame)))
-    return pd.DataFrame({"id": frame["id"], "low": frame["low"],
-                         "begin": np.split(first - begins[of], cuts), "end": np.split(last - begins[of], cuts)})
+    found = pd.DataFrame({"id": frame["id"], "low": frame["low"],
+                          "begin": np.split(first - begins[of], cuts), "end": np.split(last - begins[of], cuts)})
+    return pd.concat([nothing, found])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,7 +206,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     contexts = texts.join(repeated, "id").mapInArrow(_contexts, "deal long, context binary, id long, low long")
     firsts = contexts.groupBy("deal", "context").agg(F.min(F.struct("id", "low")).alias("first")).select(
-        F.pmod("deal", F.lit(size // INDEX_BYTES + 1)).alias("part"), "context", "first.*")
+        F.pmod("deal", F.lit(size // INDEX_BYTES + 1)).alias("part"), "deal", "context", "first.*")
     spans = firsts.groupBy("part").applyInPandas(_index, "id long, low long, begin array<int>, end array<int>")
     known = spans.groupBy("id").agg(F.collect_list(F.struct("low", "begin", "end")).alias("firsts"))
     kept = texts.join(repeated, "id", "left").join(known, "id", "left").mapInArrow(
