@@ -93,7 +93,8 @@ def exchange_classes(bigrams: np.ndarray, classes: int, fixed: int, sweeps: int
             diagonal = table[both, both]
             gain += (value(diagonal + out[:k] + into[:k] + loop) - value(diagonal + out[:k])
                      - value(diagonal + into[:k]) + value(diagonal))
-            rows, columns = table.sum(1)[:k], table.sum(0)[:k]
+            # Whatever the choice, the word's neighbours keep their bigrams with it.
+            rows, columns = (table.sum(1) + into)[:k], (table.sum(0) + out)[:k]
             gain -= (value(rows + out.sum() + loop) - value(rows)) + (value(columns + into.sum() + loop) - value(columns))
             best = int(gain.argmax())
             if gain[best] <= gain[own] + 1e-9:
