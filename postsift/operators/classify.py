@@ -14,9 +14,8 @@ exactly when the text is null; equal texts get equal labels):
   shuffle and no Python worker.
 * ``classify_with``: any user model, as a factory for a function
   ``list[str] -> list[str]`` (optionally with scores), run in an iterator
-  Pandas UDF that loads the model once per Python worker and labels Arrow
-  batches. ``transformers_model`` adapts a Hugging Face text-classification
-  pipeline this way (the library is imported only when used).
+  Pandas UDF that loads the model once per task and labels Arrow
+  batches.
 
 The whole text is scored; nothing is cut off.
 """
@@ -282,29 +281,3 @@ def classify_with(df: DataFrame, models: Mapping[str, ModelFactory], text_col: s
 def register_model(spark: SparkSession, name: str, factory: ModelFactory) -> None:
     """Make a model callable from SQL as ``name(text)``."""
     spark.udf.register(name, _model_udf(factory, with_score=False))
-
-
-def transformers_model(model_name: str, max_length: int = 512, batch_size: int = 32) -> ModelFactory:
-    """Factory for a Hugging Face text-classification pipeline (top label)."""
-
-    def load() -> ModelFn:
-        from transformers import pipeline  # imported on the worker, only when used
-
-        clf = pipeline("text-classification", model=model_name, truncation=True,
-                       max_length=max_length)
-
-        def run(texts: list[str]) -> list[str]:
-            return [r["label"] for r in clf(texts, batch_size=batch_size)]
-
-        return run
-
-    return load
-
-
-# Public model names of the four default transformer classifiers.
-DEFAULT_TRANSFORMER_MODELS = {
-    "sentiment": "cardiffnlp/twitter-roberta-base-sentiment-latest",
-    "emotion": "cardiffnlp/twitter-roberta-base-emotion",
-    "topic": "cardiffnlp/tweet-topic-21-multi",
-    "entity": "tner/twitter-roberta-base-dec2021-tweetner7-all",
-}

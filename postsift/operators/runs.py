@@ -3,8 +3,7 @@
 A run is one row of ``keyword_runs``: which landed stream (or connection)
 it reads, the ``source`` and ``search_query`` it writes to the clean
 tables, an optional keyword and the languages kept before labelling.
-The run table is configuration: a handful of rows. Its size is checked
-before it is broadcast or read as literals.
+The run table is configuration; Spark broadcasts it while it is small.
 """
 
 from __future__ import annotations
@@ -15,13 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsift.functions.text import matching_keywords
-
-# Upper bound on configured runs read as values (literals) on the driver.
-MAX_RUNS = 10_000
-# Upper bound on the estimated size of a table that is broadcast.
-MAX_BROADCAST_BYTES = 8 << 20
-
 
 @dataclass(frozen=True)
 class Run:
@@ -33,24 +25,10 @@ class Run:
     format: str
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``df`` marked for broadcast when its estimated size is within
-    ``max_bytes``; otherwise unchanged, and the planner shuffles both sides
-    (adaptive execution then splits skewed partitions)."""
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
-
-
 def list_runs(keyword_runs: DataFrame, fmt: str | None = None) -> list[Run]:
-    """The configured runs as values (the table is checked to be small)."""
+    """The configured runs as values: one per row of the run table."""
     df = keyword_runs if fmt is None else keyword_runs.where(F.col("format") == fmt)
-    rows = df.orderBy("source", "search_query", "stream").limit(MAX_RUNS + 1).collect()
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} configured runs; the run table is not configuration")
+    rows = df.orderBy("source", "search_query", "stream").collect()
     return [Run(r["stream"], r["source"], r["search_query"], r["keyword"],
                 tuple(r["languages"]) if r["languages"] is not None else None,
                 r["format"]) for r in rows]
@@ -71,12 +49,10 @@ def nested_run(keyword_runs: DataFrame) -> Run:
 def tag_stream_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Raw rows joined to the run reading their stream, with run columns.
 
-    The run table is broadcast when its estimated size is small (it is
-    configuration, a few rows), so the large side is never shuffled and a
-    stream holding most rows is no hot key.
+    While the run table is small enough to broadcast, the large side is never
+    shuffled and a stream holding most rows is no hot key.
     """
-    runs = broadcast_if_small(runs.select(
-        F.col("stream").alias("__run_stream"), "source", "search_query"))
+    runs = runs.select(F.col("stream").alias("__run_stream"), "source", "search_query")
     tagged = raw.drop("source").join(runs, raw["stream"] == runs["__run_stream"], "inner")
     return tagged.drop("__run_stream")
 
@@ -91,8 +67,7 @@ def flat_run_rows(export_rows: DataFrame, keyword_runs: DataFrame) -> DataFrame:
 
 def flat_stream_rows(export_rows: DataFrame, keyword_runs: DataFrame) -> DataFrame:
     """Export rows whose stream is a flat run's, untagged (all runs together)."""
-    streams = broadcast_if_small(flat_runs(keyword_runs).select(
-        F.col("stream").alias("__run_stream")).distinct())
+    streams = flat_runs(keyword_runs).select(F.col("stream").alias("__run_stream"))
     return export_rows.join(streams, export_rows["stream"] == streams["__run_stream"],
                             "left_semi")
 
@@ -111,17 +86,16 @@ def keyword_runs_of(keyword_runs: DataFrame, source: str | None = None) -> list[
 def tag_keyword_runs(raw: DataFrame, runs: Sequence[Run], text: str = "text") -> DataFrame:
     """Raw rows tagged with every keyword run whose keyword their text contains.
 
-    One scan for all keywords: each row carries the literal keyword list,
-    keeps the matches and is exploded once per match. A row matching no
-    keyword is dropped; one matching two serves both runs.
+    One scan for all runs: each row carries the literal run list, keeps the
+    runs that match and is exploded once per match. A row matching no keyword
+    is dropped; one matching two runs, also two with one keyword, serves both.
     """
-    by_keyword = {r.keyword: r for r in runs}
-    keywords = sorted(by_keyword)
-    lookup_source = F.create_map(*[x for k in keywords for x in (F.lit(k), F.lit(by_keyword[k].source))])
-    lookup_query = F.create_map(*[x for k in keywords for x in (F.lit(k), F.lit(by_keyword[k].search_query))])
-    matched = raw.drop("source").withColumn(
-        "__keyword", F.explode(matching_keywords(F.col(text), keywords)))
-    return (matched
-            .withColumn("source", lookup_source[F.col("__keyword")])
-            .withColumn("search_query", lookup_query[F.col("__keyword")])
-            .drop("__keyword"))
+    known = [F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.source).alias("source"),
+                      F.lit(r.search_query).alias("search_query")) for r in runs]
+    if not known:
+        return raw.drop("source", "search_query").withColumns(
+            {"source": F.lit(""), "search_query": F.lit("")}).limit(0)
+    matched = F.filter(F.array(*known), lambda r: F.instr(F.col(text), r["keyword"]) > 0)
+    return (raw.drop("source", "search_query").withColumn("__run", F.explode(matched))
+            .withColumns({"source": F.col("__run.source"), "search_query": F.col("__run.search_query")})
+            .drop("__run"))

@@ -50,10 +50,11 @@ FROM daily_labelled GROUP BY search_query
 """
 
 
-def sql_over_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_over_star(spark: SparkSession, data_dir: str, sql: str = POSITIVE_SHARE_SQL) -> DataFrame:
+    """The result of ``sql`` over the star's views and the saved dataset ``daily_labelled``."""
     register_star(spark, Corpus(spark, data_dir))
     save_virtual_dataset(spark, "daily_labelled", DAILY_LABELLED_SQL)
-    return spark.sql(POSITIVE_SHARE_SQL)
+    return spark.sql(sql)
 
 
 def near_duplicate_records(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.ordering import best_row
 from postsift.functions.text import matching_keywords
-from postsift.functions.timeparse import parse_created_at as parse_time
+from postsift.functions.timeparse import with_post_time
 from postsift.operators import flat, runs, star
 from postsift.plans.corpus import Corpus
 from postsift.sources.landing import Landing
@@ -109,12 +109,15 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct raw post time of both landings with its parsed value."""
+    """Every distinct raw post time of both landings with its parsed value.
+
+    The observation ``post_times`` counts those that could not be parsed.
+    """
     land = Landing(spark, data_dir)
     raw = (land.export_rows.select(F.col("created_at").alias("raw"))
            .unionByName(land.api_pages.select(F.explode("payload.data.created_at").alias("raw")))
            .where(F.col("raw").isNotNull()).distinct())
-    return raw.select("raw", parse_time("raw").alias("parsed_at"))
+    return with_post_time(raw, "raw", "parsed_at", Observation("post_times"))
 
 
 def discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +129,12 @@ def keyword_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts tagged with every dataset keyword their text contains."""
     c = Corpus(spark, data_dir)
     krs = runs.keyword_runs_of(c.keyword_runs, source="dataset")
-    query_of = F.create_map(*[x for r in krs for x in (F.lit(r.keyword), F.lit(r.search_query))])
     matched = c.tagged_text_rows().select(
-        F.explode(matching_keywords("text", [r.keyword for r in krs])).alias("keyword"),
+        F.explode(matching_keywords("text", sorted({r.keyword for r in krs}))).alias("keyword"),
         F.col("status_id").alias("tweet_id"))
-    return (matched.distinct()
-            .select("keyword", query_of[F.col("keyword")].alias("search_query"), "tweet_id"))
+    named = spark.createDataFrame([(r.keyword, r.search_query) for r in krs],
+                                  "keyword string, search_query string").distinct()
+    return matched.distinct().join(named, "keyword").select("keyword", "search_query", "tweet_id")
 
 
 def keyword_interest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,23 +39,20 @@ def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/dest")
 
 
-def validate_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_export_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Failures per rule.
 
-    One pass writes every record under ``status=valid`` (unchanged) or
-    ``status=quarantine`` (with the names of the rules it fails).
+    Valid records are stored unchanged; the others go to quarantine with the
+    names of the rules they fail.
     """
-    rows = Landing(spark, data_dir).export_rows
     rules = validate.export_rules()
-    checked = validate.check_rules(rows, rules).withColumn(
-        "status", F.when(F.size("failed_rules") > 0, "quarantine").otherwise("valid"))
-    path = f"{scratch_dir(spark, 'validated')}/export_rows"
-    checked.write.mode("overwrite").partitionBy("status").parquet(path)
-    stored = spark.read.parquet(path)
-    quarantine = stored.where(F.col("status") == "quarantine")
-    counts = quarantine.select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(
-        F.count(F.lit(1)).alias("rows"))
-    log.info("valid rows: %s", path + "/status=valid")
+    valid, quarantine = validate.split_valid(validate.check_rules(Landing(spark, data_dir).export_rows, rules))
+    path = out_dir or scratch_dir(spark, "validated")
+    valid.write.parquet(f"{path}/valid")
+    quarantine.write.parquet(f"{path}/quarantine")
+    log.info("valid rows: %s/valid", path)
+    counts = (spark.read.schema(quarantine.schema).parquet(f"{path}/quarantine")
+              .select(F.explode("failed_rules").alias("rule")).groupBy("rule").agg(F.count(F.lit(1)).alias("rows")))
     names = spark.createDataFrame([(r,) for r in rules], "rule string")
     return names.join(counts, "rule", "left").select(
         "rule", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))

@@ -86,10 +86,10 @@ def emotion_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sentiment of the posts of each keyword run."""
     c = Corpus(spark, data_dir)
-    queries = [r.search_query for r in runs.keyword_runs_of(c.keyword_runs)]
-    rows = (c.labelled_rows
-            .where(F.col("search_query").isin(queries)
-                   & F.col("post_time").isNotNull() & F.col("sentiment").isNotNull()))
+    wanted = c.keyword_runs.where((F.col("format") == "flat") & F.col("keyword").isNotNull()).select(
+        "source", "search_query").distinct()
+    rows = (c.labelled_rows.join(wanted, ["source", "search_query"], "left_semi")
+            .where(F.col("post_time").isNotNull() & F.col("sentiment").isNotNull()))
     return (rows.groupBy("search_query", F.to_date("post_time").alias("day"), "sentiment")
             .agg(F.count(F.lit(1)).alias("posts")))
 
@@ -186,7 +186,12 @@ def _hierarchy(rows: DataFrame, outer: str, inner: str) -> DataFrame:
     grouped = rows.rollup(outer, inner).agg(
         F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"))
     level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2)
-    return grouped.select(outer, inner, level.cast("int").alias("level"), "n")
+    parts = grouped.select(outer, inner, level.cast("int").alias("level"), "n").where("level < 2")
+    # A rollup of no rows has no total, so the total is counted on its own.
+    total = rows.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(None).cast("string").alias(outer), F.lit(None).cast("string").alias(inner),
+        F.lit(2).alias("level"), "n")
+    return parts.unionByName(total)
 
 
 def annotation_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,3 +200,43 @@ def annotation_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hierarchy(Corpus(spark, data_dir).api_context_annotations, "domain", "entity")
+
+
+def run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and authors that each pair of keyword runs shares, to judge new runs before they are set up.
+
+    A run holds every landed record that contains its keyword. Each record's
+    list of runs is gathered per post and per author first, so a pair is counted
+    once for each and no two records are ever joined.
+    """
+    c = Corpus(spark, data_dir)
+    known = runs.keyword_runs_of(c.keyword_runs)
+    named = F.array(*(F.struct(F.lit(r.stream).alias("stream"), F.lit(r.keyword).alias("keyword")) for r in known))
+    held = F.transform(F.filter(named, lambda r: F.instr("text", r["keyword"]) > 0), lambda r: r["stream"])
+    rows = c.landing.export_rows.select("status_id", "user_id", F.explode(held).alias("stream"))
+    streams = spark.createDataFrame([(r.stream,) for r in known], "stream string").distinct()
+    pairs = streams.select(F.col("stream").alias("stream_a")).join(
+        streams.select(F.col("stream").alias("stream_b")), F.col("stream_a") < F.col("stream_b"))
+    for name, key in (("posts", "status_id"), ("authors", "user_id")):
+        member = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set("stream").alias("a"))
+        both = (member.select(F.explode("a").alias("stream_a"), "a").select("stream_a", F.explode("a").alias("stream_b"))
+                .groupBy("stream_a", "stream_b").agg(F.count(F.lit(1)).alias("n")))
+        own = both.where(F.col("stream_a") == F.col("stream_b"))
+        pairs = (pairs.join(own.select("stream_a", F.col("n").alias(f"{name}_a")), "stream_a", "left")
+                 .join(own.select("stream_b", F.col("n").alias(f"{name}_b")), "stream_b", "left")
+                 .join(both.withColumnRenamed("n", f"shared_{name}"), ["stream_a", "stream_b"], "left"))
+    return pairs.fillna(0).select("stream_a", "stream_b", "posts_a", "posts_b", "shared_posts",
+                                  "authors_a", "authors_b", "shared_authors")
+
+
+def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that carry each pair of different hashtags together, for related tags.
+
+    A post's tags are gathered first and paired within the post, so a tag that
+    most posts carry is no hot join key.
+    """
+    tags = Corpus(spark, data_dir).flat_hashtags.where(F.col("tag") != "")
+    sets = tags.groupBy("tweet_id").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
+    pairs = sets.select(F.explode("tags").alias("tag_a"), "tags").select("tag_a", F.explode("tags").alias("tag_b"))
+    return pairs.where(F.col("tag_a") < F.col("tag_b")).groupBy("tag_a", "tag_b").agg(
+        F.count(F.lit(1)).alias("posts"))

@@ -14,6 +14,7 @@ second pass over the data.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
@@ -41,14 +42,14 @@ CLEAN_TABLES: dict[str, list[tuple[str, str]]] = {
 
 
 class TableSet:
-    """A database of run-partitioned tables at one location."""
+    """A database of run-partitioned tables at one location, which also names it."""
 
     def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, list],
                  database: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.tables = dict(tables)
-        self.database = database or f"postsift_{uuid.uuid4().hex[:10]}"
+        self.database = database or f"postsift_{hashlib.md5(self.location.encode()).hexdigest()[:10]}"
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -108,12 +109,19 @@ class TableSet:
         if mode == "overwrite":
             for (s, q), n in counts.items():
                 if n == 0:
+                    self._empty_partition(table, s, q)
                     self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION "
                                    f"(source='{_sql_str(s)}', search_query='{_sql_str(q)}')")
         for (s, q), n in counts.items():
             log.info("%s: wrote %d rows for run (%s, %s)", table, n, s, q)
         return counts
 
+    def _empty_partition(self, table: str, source: str, search_query: str) -> None:
+        """Overwrite a partition with no rows, so its old files can't come back when the location is reopened."""
+        nothing = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.tables[table])
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (source='{_sql_str(source)}', "
+                       f"search_query='{_sql_str(search_query)}') SELECT {nothing} WHERE false")
+
     def partition_counts(self, runs: Sequence[Run], tables: Sequence[str] | None = None) -> DataFrame:
         """Stored rows per run and table, zeros included (one row per pair)."""
         tables = list(tables or self.tables)

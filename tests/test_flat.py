@@ -86,3 +86,11 @@ def test_keyword_tagging_is_case_sensitive_and_multi(spark):
                                    runs.keyword_runs_of(keyword_runs(spark)))
     got = sorted((r.status_id, r.search_query) for r in tagged.collect())
     assert got == [("1", "alpha"), ("1", "beta"), ("3", "alpha")]
+
+
+def test_two_runs_with_one_keyword_both_get_its_rows(spark):
+    both = [runs.Run("s", "dataset", name, "Alpha", None, "flat") for name in ("first", "second")]
+    rows = export_rows(spark, [{"text": "on Alpha"}, {"text": "alpha"}, {"text": None}])
+    got = sorted((r.search_query, r.text) for r in runs.tag_keyword_runs(rows, both).collect())
+    assert got == [("first", "on Alpha"), ("second", "on Alpha")]
+    assert runs.tag_keyword_runs(rows, []).count() == 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions.timeparse import parse_created_at
 from postsift.operators import flat
-from postsift.plans import clean, jobs
+from postsift.plans import adhoc, clean, data_flows, jobs, reports
 from postsift.plans.corpus import Corpus
 from postsift.schemas import LABEL_SETS
 
@@ -69,3 +69,20 @@ def test_validation_splits_every_row_once(spark, small_dir):
     assert valid.count() + quarantine.count() == rows.count()
     assert valid.columns == rows.columns
     assert quarantine.where(F.size("failed_rules") == 0).count() == 0
+
+
+def test_valid_records_are_stored_unchanged(spark, small_dir, tmp_dir):
+    data_flows.validate_export_records(spark, small_dir, f"{tmp_dir}/checked")
+    valid = spark.read.parquet(f"{tmp_dir}/checked/valid")
+    landed = spark.read.parquet(f"{small_dir}/export_rows.parquet")
+    assert valid.columns == landed.columns and 0 < valid.count() < landed.count()
+    assert valid.exceptAll(landed).count() == 0
+
+
+def test_hierarchy_of_nothing_has_its_total(spark):
+    empty = spark.createDataFrame([], "type string, annotation string")
+    assert [tuple(r) for r in reports._hierarchy(empty, "type", "annotation").collect()] == [(None, None, 2, 0)]
+
+
+def test_users_ask_their_own_sql(spark, small_dir):
+    assert adhoc.sql_over_star(spark, small_dir, "SELECT count(*) AS n FROM users").first().n > 0

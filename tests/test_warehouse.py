@@ -41,6 +41,8 @@ def test_empty_run_clears_its_partition(spark, tmp_dir):
     assert ts.load("urls", rows.where(F.col("search_query") == "b"), [("s", "a")]) == {("s", "a"): 0}
     left = sorted((r.search_query, r.tweet_id) for r in ts.table("urls").collect())
     assert left == [("b", "2")]
+    reopened = TableSet(spark, f"{tmp_dir}/t", ts.tables, database="reopened_later").create()
+    assert [r.tweet_id for r in reopened.table("urls").collect()] == ["2"]
 
 
 def test_normalize_job_rerun_changes_nothing(spark, small_dir, tmp_dir):
