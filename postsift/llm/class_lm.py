@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.llm.texts import Block, blocks, lowered, mixed, prefix_sums, span_hashes, words
@@ -157,6 +157,14 @@ class ClassModel:
         return F.log10(F.when(n.isNull(), F.lit(unseen)).otherwise((n - self.discount) / (self.open_total + 1)))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words of the highest counts, at most ``most``; words of equal count are in or out together."""
+    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words"))
+    upto = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = sizes.withColumn("upto", upto).where(F.col("upto") <= most).agg(F.min("n")).first()[0]
+    return counts.where(F.col("n") >= least) if least else counts.limit(0)
+
+
 def train(texts: DataFrame, text_col: str, clustered: int = 1000, classes: int = 40,
           frequent: int = 250_000) -> tuple[ClassModel, DataFrame]:
     """The model and the counts (word, n) of all words of ``texts``.
@@ -169,7 +177,8 @@ def train(texts: DataFrame, text_col: str, clustered: int = 1000, classes: int =
     counts = stored(texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(
         F.sum("n").alias("n")), "word-counts")
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+    top = _most_frequent(counts.where(F.col("word") != END), frequent).toPandas().sort_values(
+        ["n", "word"], ascending=[False, True])
     names = np.append(top["word"].to_numpy(np.int64)[:clustered], END)
     opened, closed = len(names), len(names) - 1
     order = np.argsort(names)
