@@ -4,8 +4,8 @@ Two backends share one shape (a string label column per task, null
 exactly when the text is null; equal texts get equal labels):
 
 * ``LabelModel``, the default: linear classifiers over word presence
-  (a vocabulary of the words found in at least two labelled posts, capped
-  at 2^16 words so the model stays a bounded broadcast), trained with
+  (every word is hashed to one of 2^16 features, so none is left out and
+  the model stays a bounded broadcast), trained with
   Spark ML from the human labels in ``post_labels``: complement Naive Bayes (one aggregation pass) for
   sentiment and emotion, multinomial logistic regression (a few dozen
   L-BFGS passes) for the many-class topic and entity tasks, where it is
@@ -14,7 +14,7 @@ exactly when the text is null; equal texts get equal labels):
   shuffle and no Python worker.
 * ``classify_with``: any user model, as a factory for a function
   ``list[str] -> list[str]`` (optionally with scores), run in an iterator
-  Pandas UDF that loads the model once per task and labels Arrow
+  Pandas UDF that loads the model once per worker and labels Arrow
   batches.
 
 The whole text is scored; nothing is cut off.
@@ -23,6 +23,7 @@ The whole text is scored; nothing is cut off.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -30,7 +31,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel, NaiveBayes,
                                        NaiveBayesModel)
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,7 @@ from pyspark.sql import functions as F
 from postsift.schemas import LABEL_SETS
 
 TOKEN_SEPARATORS = r"[\s,.!?;:\"()]+"
-VOCABULARY_SIZE = 1 << 16
-MIN_POSTS_PER_WORD = 2
+WORD_FEATURES = 1 << 16
 FEATURES = "__features"
 _TEXT = "__model_text"
 
@@ -49,12 +49,10 @@ DEFAULT_ESTIMATORS = {"sentiment": "nb", "emotion": "nb", "topic": "lr", "entity
 MODEL_CLASSES = {"nb": NaiveBayesModel, "lr": LogisticRegressionModel}
 
 
-def _featurizer(vocabulary_size: int = VOCABULARY_SIZE,
-                min_posts: int = MIN_POSTS_PER_WORD) -> Pipeline:
+def _featurizer(features: int) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol=_TEXT, outputCol="__tokens", pattern=TOKEN_SEPARATORS),
-        CountVectorizer(inputCol="__tokens", outputCol=FEATURES, binary=True,
-                        vocabSize=vocabulary_size, minDF=float(min_posts)),
+        HashingTF(inputCol="__tokens", outputCol=FEATURES, binary=True, numFeatures=features),
     ])
 
 
@@ -135,7 +133,7 @@ class LabelModel:
 
 
 def train_label_model(examples: DataFrame, tasks: Sequence[str] = tuple(LABEL_SETS),
-                      text_col: str = "text", vocabulary_size: int = VOCABULARY_SIZE,
+                      text_col: str = "text", word_features: int = WORD_FEATURES,
                       estimators: Mapping[str, str] = DEFAULT_ESTIMATORS,
                       smoothing: float = 1.0, max_iter: int = 20,
                       reg_param: float = 0.01) -> LabelModel:
@@ -147,7 +145,7 @@ def train_label_model(examples: DataFrame, tasks: Sequence[str] = tuple(LABEL_SE
     """
     examples = _with_model_text(examples.where(F.col(text_col).isNotNull()), text_col).select(
         _TEXT, *tasks).persist()
-    featurizer = _featurizer(vocabulary_size).fit(examples)
+    featurizer = _featurizer(word_features).fit(examples)
     features = featurizer.transform(examples).select(FEATURES, *tasks).persist()
     # The labels present per task: at most the label-set sizes (a few dozen
     # values), read back as one small aggregate.
@@ -190,14 +188,41 @@ def label_posts(model: LabelModel, posts: DataFrame, tasks: Sequence[str] | None
     return best.select("tweet_id", *[F.col(f"__best.{c}").alias(c) for c in outputs])
 
 
-def training_examples(posts: DataFrame, current_labels: DataFrame) -> DataFrame:
+def label_entities(model: LabelModel, posts: DataFrame, phrase_words: int = 3,
+                   min_confidence: float = 0.5) -> DataFrame:
+    """One row per post id with the type of the most confident entity in one of its texts.
+
+    Every run of ``phrase_words`` words is scored as a possible entity. Where no
+    phrase reaches ``min_confidence``, the whole text decides. As in
+    ``label_posts``, the text with the smallest digest counts and no text is shuffled.
+    """
+    words = F.filter(F.split("text", TOKEN_SEPARATORS), lambda w: w != "")
+    first = F.sequence(F.lit(1), F.greatest(F.size("words") - (phrase_words - 1), F.lit(1)))
+    phrases = F.transform(first, lambda i: F.struct(
+        F.lit(False).alias("whole"), F.array_join(F.slice("words", i, phrase_words), " ").alias("part")))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part")))
+    parts = (posts.select("tweet_id", "text", F.sha2("text", 256).alias("digest"), words.alias("words"))
+             .select("tweet_id", "digest", F.inline_outer(F.when(
+                 F.col("text").isNotNull(), F.concat(whole, phrases)))))
+    scored = model.transform(parts, "part", ["entity"], ["entity"])
+    rank = F.when(F.col("whole"), 1).when(F.col("entity_score") >= min_confidence, 0).otherwise(2)
+    choice = F.when(F.col("part").isNotNull(),
+                    F.struct("digest", rank.alias("rank"), (-F.col("entity_score")).alias("order"), "entity"))
+    return scored.groupBy("tweet_id").agg(F.min(choice).alias("best")).select("tweet_id", "best.entity")
+
+
+def training_examples(posts: DataFrame, current_labels: DataFrame,
+                      max_posts: int = 200_000) -> DataFrame:
     """Texts of labelled posts with their current labels.
 
-    Posts are narrowed to the labelled ones before one text per post is
-    chosen, so only labelled posts' texts are shuffled.
+    About ``max_posts`` labelled posts are used, chosen by a hash of their id
+    (all, if there are fewer), so training cost is bounded. Only their texts
+    are shuffled.
     """
-    labelled = posts.join(current_labels.select("tweet_id").distinct(), "tweet_id", "left_semi")
-    return post_texts(labelled).where(F.col("text").isNotNull()).join(current_labels, "tweet_id")
+    total = F.lit(max(current_labels.count(), 1))
+    chosen = current_labels.where(F.pmod(F.xxhash64("tweet_id"), total) < max_posts)
+    labelled = posts.join(F.broadcast(chosen.select("tweet_id")), "tweet_id", "left_semi")
+    return post_texts(labelled).where(F.col("text").isNotNull()).join(chosen, "tweet_id")
 
 
 # -- pluggable models -------------------------------------------------------
@@ -205,15 +230,14 @@ def training_examples(posts: DataFrame, current_labels: DataFrame) -> DataFrame:
 ModelFn = Callable[[list[str]], list]
 ModelFactory = Callable[[], ModelFn]
 
-_LOADED: dict[int, ModelFn] = {}
-
 
-def _loaded(factory: ModelFactory) -> ModelFn:
-    key = id(factory)
-    fn = _LOADED.get(key)
-    if fn is None:
-        fn = _LOADED[key] = factory()
-    return fn
+def _loaded(key: str, factory: ModelFactory) -> ModelFn:
+    """The worker's model. It is kept on ``sys``, since code that is shipped by
+    value gets new module globals with every task."""
+    models = vars(sys).setdefault("_postsift_models", {})
+    if key not in models:
+        models[key] = factory()
+    return models[key]
 
 
 def _ship_by_value(factory: ModelFactory) -> None:
@@ -230,9 +254,10 @@ def _ship_by_value(factory: ModelFactory) -> None:
 def _model_udf(factory: ModelFactory, with_score: bool):
     """Iterator Pandas UDF: the model loads once per worker, then labels batches."""
     _ship_by_value(factory)
+    key = uuid.uuid4().hex
 
     def labels_only(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        fn = _loaded(factory)
+        fn = _loaded(key, factory)
         for texts in batches:
             present = texts.notna().to_numpy()
             out = pd.Series([None] * len(texts), dtype=object)
@@ -242,7 +267,7 @@ def _model_udf(factory: ModelFactory, with_score: bool):
             yield out
 
     def with_scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        fn = _loaded(factory)
+        fn = _loaded(key, factory)
         for texts in batches:
             present = texts.notna().to_numpy()
             labels = pd.Series([None] * len(texts), dtype=object)

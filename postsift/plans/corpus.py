@@ -44,6 +44,11 @@ class Corpus:
     def flat_posts(self) -> DataFrame:
         return flat.flat_posts(self.flat_run_rows)
 
+    @cached_property
+    def post_texts(self) -> DataFrame:
+        """Id and text of every record of the flat runs; a post can have several."""
+        return self.flat_run_rows.select(F.col("status_id").alias("tweet_id"), "text")
+
     @cached_property
     def flat_users(self) -> DataFrame:
         return flat.flat_users(self.flat_run_rows)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postsift.operators import flat, validate
 from postsift.operators.dimension import merge_snapshots
 from postsift.plans.corpus import Corpus
-from postsift.session import scratch_dir
+from postsift.session import scratch_dir, stored
 from postsift.sources import csv_files, sync
 from postsift.sources.landing import Landing
 from postsift.streaming import landing_streams as ls
@@ -71,26 +71,26 @@ MERGE_CUTOFF = "2019-05-01 00:00:00"
 
 
 def merge_user_snapshots(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
-    """Build the user dimension from earlier landings, then upsert the rest."""
+    """Build the user dimension from earlier landings, then upsert the rest.
+
+    The merged dimension is a new copy, so a stop while it is written loses nothing.
+    """
     c = Corpus(spark, data_dir)
     rows = c.flat_stream_rows
     before = rows.where(F.col("emitted_at") < F.lit(cutoff).cast("timestamp"))
     after = rows.where(F.col("emitted_at") >= F.lit(cutoff).cast("timestamp"))
-    path = f"{scratch_dir(spark, 'users')}/users"
-    flat.users_across_runs(before, fill_description=False).write.mode("overwrite").parquet(path)
+    users = stored(flat.users_across_runs(before, fill_description=False), "users")
     snapshots = flat.user_snapshots(after).where(
         F.col("user_id").isNotNull() & F.col("tweet_count").isNotNull())
-    merged = merge_snapshots(spark.read.parquet(path), snapshots).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).fillna("", ["description"])
+    return stored(merge_snapshots(users, snapshots), "users").fillna("", ["description"])
 
 
 def streaming_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
     work = scratch_dir(spark, "dedup")
     stream = ls.read_landing_stream(spark, land.path("export_rows"))
-    ls.await_all(ls.start_dedup_records(stream, f"{work}/passed", f"{work}/stats",
-                                        f"{work}/checkpoint"))
+    ls.start_dedup_records(stream, f"{work}/passed", f"{work}/stats",
+                           f"{work}/checkpoint").awaitTermination()
     return ls.dedup_result(spark, f"{work}/stats").select(
         "payload_hash", "status_id", "first_emitted_at", "landings")
 
@@ -99,9 +99,9 @@ def streaming_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
     work = scratch_dir(spark, "hourly")
     stream = ls.read_landing_stream(spark, land.path("export_rows"))
-    ls.start_hourly_volume(stream, f"{work}/log", f"{work}/checkpoint").awaitTermination()
-    view = ls.register_result_view(spark, f"{work}/log", ["hour"], "posts", "hourly_post_volume")
-    return view.select("hour", "posts")
+    ls.start_hourly_volume(stream, f"{work}/log", f"{work}/checkpoint",
+                           view="hourly_post_volume").awaitTermination()
+    return spark.table("hourly_post_volume").select("hour", "posts")
 
 
 def streaming_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

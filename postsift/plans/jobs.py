@@ -21,7 +21,7 @@ from postsift.plans.corpus import Corpus
 from postsift.plans.labelling import label_model
 from postsift.plans.warehouse import TableSet, clean_zone, counts_frame, warehouse
 from postsift.schemas import LABEL_SETS
-from postsift.session import scratch_dir
+from postsift.session import scratch_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -126,20 +126,25 @@ def read_run_posts(wh: TableSet, run: Run) -> DataFrame:
 
 
 def load_export_run(spark: SparkSession, data_dir: str, run: Run = ("dataset", "maelis"),
-                    warehouse_dir: str | None = None) -> DataFrame:
-    """Label and load one flat run; returns its loaded warehouse post rows."""
+                    warehouse_dir: str | None = None, model: LabelModel | None = None) -> DataFrame:
+    """Label and load one flat run; returns its loaded warehouse post rows.
+
+    Regular loads pass a saved ``model``, so that none trains and labels stay
+    the same from load to load. Without one, it is trained on the current labels.
+    """
     c = Corpus(spark, data_dir)
     wh = warehouse(spark, warehouse_dir or scratch_dir(spark, "warehouse"))
-    load_flat_run(wh, c, run, label_model(c))
+    load_flat_run(wh, c, run, model or label_model(c))
     return read_run_posts(wh, run)
 
 
-def load_api_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_api_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
+                 model: LabelModel | None = None) -> DataFrame:
     """Label the API run's posts in its languages and load all seven tables."""
     c = Corpus(spark, data_dir)
     wh = warehouse(spark, warehouse_dir or scratch_dir(spark, "warehouse"))
     run = (c.api_run.source, c.api_run.search_query)
-    model = label_model(c)
+    model = model or label_model(c)
     obs = Observation("parse_api")
     wh.load("tweets", labelled_posts(c.api_posts_in_languages, model, obs), [run])
     log.info("api run: %s", obs.get)
@@ -151,15 +156,19 @@ def load_api_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return read_run_posts(wh, run)
 
 
-def load_keyword_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Derive every keyword run from post text in one pass, then label and
-    load all runs together, partitioned by run."""
+def load_keyword_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
+                      model: LabelModel | None = None) -> DataFrame:
+    """Derive every keyword run from post text, then label and load all runs together.
+
+    The landing table is matched against the keywords once; the five tables are
+    derived from the stored matches.
+    """
     c = Corpus(spark, data_dir)
     wh = warehouse(spark, warehouse_dir or scratch_dir(spark, "warehouse"))
     keyword_runs = runs.keyword_runs_of(c.keyword_runs)
     run_list = [(r.source, r.search_query) for r in keyword_runs]
-    tagged = runs.tag_keyword_runs(c.tagged_text_rows(), keyword_runs)
-    model = label_model(c)
+    tagged = stored(runs.tag_keyword_runs(c.tagged_text_rows(), keyword_runs), "keyword-rows")
+    model = model or label_model(c)
     counts = {
         "posts": wh.load("tweets", labelled_posts(flat.flat_posts(tagged), model), run_list),
         "users": wh.load("users", flat.flat_users(tagged), run_list),

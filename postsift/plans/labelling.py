@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.operators.classify import (LabelModel, label_posts, train_label_model,
-                                         training_examples)
+from postsift.operators.classify import (LabelModel, label_entities, label_posts,
+                                         train_label_model, training_examples)
 from postsift.plans.corpus import Corpus
 from postsift.schemas import LABEL_SETS
+from postsift.session import stored
 
 
 def label_model(corpus: Corpus, tasks=tuple(LABEL_SETS)) -> LabelModel:
     """Classifiers trained on the corpus's current human labels."""
-    return train_label_model(training_examples(corpus.flat_posts, corpus.current_labels), tasks)
+    return train_label_model(training_examples(corpus.post_texts, corpus.current_labels), tasks)
 
 
 def _classify(spark: SparkSession, data_dir: str, task: str, scores=()) -> DataFrame:
     c = Corpus(spark, data_dir)
     model = label_model(c, [task])
-    return label_posts(model, c.flat_posts, [task], scores)
+    return label_posts(model, c.post_texts, [task], scores)
 
 
 def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,34 +36,34 @@ def classify_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _classify(spark, data_dir, "entity")
+    """The type of the most confident entity found in each post's text."""
+    c = Corpus(spark, data_dir)
+    return label_entities(label_model(c, ["entity"]), c.post_texts)
 
 
 def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four labels for every post in one scoring pass."""
     c = Corpus(spark, data_dir)
-    return label_posts(label_model(c), c.flat_posts, list(LABEL_SETS))
-
-
-def label_quality(predicted: DataFrame, corpus: Corpus, task: str) -> DataFrame:
-    """Share of English labelled posts whose predicted label equals the current one."""
-    english = corpus.landing.export_rows.where(F.col("lang") == "en").select(
-        F.col("status_id").alias("tweet_id")).distinct()
-    truth = corpus.current_labels.where(F.col(task).isNotNull()).select(
-        "tweet_id", F.col(task).alias("truth"))
-    joined = predicted.join(truth, "tweet_id").join(english, "tweet_id", "left_semi")
-    return joined.agg(F.count(F.lit(1)).alias("posts"),
-                      F.avg((F.col(task) == F.col("truth")).cast("double")).alias("accuracy"))
+    return label_posts(label_model(c), c.post_texts, list(LABEL_SETS))
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per task, how often the trained classifier agrees with the current
-    human label on English labelled posts (a model quality report)."""
+    """Per task, how often a classifier agrees with the current human label on
+    English posts that it was not trained on.
+
+    A fifth of the labelled texts, chosen by checksum, is held out, so copies of
+    one text are never on both sides.
+    """
     c = Corpus(spark, data_dir)
-    predicted = label_posts(label_model(c), c.flat_posts, list(LABEL_SETS))
-    out = None
-    for task in LABEL_SETS:
-        q = label_quality(predicted.select("tweet_id", task), c, task).select(
-            F.lit(task).alias("task"), "posts", "accuracy")
-        out = q if out is None else out.unionByName(q)
-    return out
+    examples = stored(training_examples(c.post_texts, c.current_labels), "labelled-texts")
+    held_out = F.crc32("text") % 5 == 0
+    model = train_label_model(examples.where(~held_out))
+    english = c.landing.export_rows.where(F.col("lang") == "en").select(
+        F.col("status_id").alias("tweet_id"))
+    truth = examples.where(held_out).join(english, "tweet_id", "left_semi").select(
+        "text", *[F.col(t).alias(f"true_{t}") for t in LABEL_SETS])
+    pairs = F.array(*[F.struct(F.lit(t).alias("task"), F.col(f"true_{t}").alias("truth"),
+                               F.col(t).alias("predicted")) for t in LABEL_SETS])
+    return model.transform(truth).select(F.inline(pairs)).groupBy("task").agg(
+        F.count("truth").alias("posts"),
+        F.avg((F.col("predicted") == F.col("truth")).cast("double")).alias("accuracy"))

@@ -16,6 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postsift.sources.landing import stream_path
 
+# What one micro-batch copies at most, so that a stop loses little work.
+BATCH_BYTES = 16 << 30
+
 
 def sync_full_refresh(source: DataFrame, destination: str, mode: str = "append") -> None:
     if mode not in ("append", "overwrite"):
@@ -31,6 +34,8 @@ def start_incremental_sync(spark: SparkSession, source_path: str, destination: s
     reader = spark.readStream.format(fmt).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     stream = reader.load(stream_path(source_path))
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", destination))

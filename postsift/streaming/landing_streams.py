@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postsift.functions.timeparse import parse_created_at
 from postsift.sources.landing import stream_path
+from postsift.sources.sync import BATCH_BYTES
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -38,30 +39,39 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def read_landing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
                         fmt: str = "parquet") -> DataFrame:
+    """The files of ``path`` as a stream, in batches of ``files_per_batch`` or else ``BATCH_BYTES``."""
     use_rocksdb_state(spark)
     schema = spark.read.format(fmt).load(path).schema
     reader = spark.readStream.format(fmt).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.load(stream_path(path))
 
 
-def _log_writer(log_path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}"))
-    return write
+def _write_slice(batch: DataFrame, batch_id: int, path: str) -> None:
+    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _start_update_log(counts: DataFrame, log_path: str, checkpoint: str,
-                      available_now: bool) -> StreamingQuery:
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_log_writer(log_path)))
+def _start(updates: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    writer = (updates.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _start_counts(counts: DataFrame, key: str, log_path: str, checkpoint: str,
+                  available_now: bool, view: str | None) -> StreamingQuery:
+    """Log the counts that each batch changes; ``view`` then shows the new result."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_slice(batch, batch_id, log_path)
+        if view:
+            current_counts(counts.sparkSession, log_path, [key], "posts").createOrReplaceTempView(view)
+    return _start(counts, write, checkpoint, available_now)
+
+
 def current_counts(spark: SparkSession, log_path: str, keys: list[str], value: str) -> DataFrame:
     """The result table: per key, its latest (largest) logged value."""
     log = spark.read.parquet(log_path)
@@ -70,35 +80,33 @@ def current_counts(spark: SparkSession, log_path: str, keys: list[str], value: s
                                   *[F.min(c).alias(c) for c in others])
 
 
-def register_result_view(spark: SparkSession, log_path: str, keys: list[str], value: str,
-                         name: str) -> DataFrame:
-    """Expose the running result as a named view that reads the latest
-    values whenever it is queried, also while the stream runs."""
-    view = current_counts(spark, log_path, keys, value)
-    view.createOrReplaceTempView(name)
-    return view
-
-
 # -- distinct records ------------------------------------------------------------
 
 def start_dedup_records(stream: DataFrame, passed_path: str, stats_log: str, checkpoint: str,
-                        available_now: bool = True) -> list[StreamingQuery]:
-    """Pass each payload hash on once, and keep per-hash landing statistics.
+                        available_now: bool = True) -> StreamingQuery:
+    """Pass each payload hash on once, at its first landing, and log its landings.
 
-    Two queries share the source: ``dropDuplicates`` forwards the first
-    landing of each hash to ``passed_path`` (a file sink, exactly once);
-    an aggregation logs first landing time, post id and landing count.
+    The state keeps each hash's earliest record and the time of the first and
+    the last batch that held it. The two are equal exactly when the hash is new.
+    A replayed batch keeps its time and rewrites its own slice of both outputs.
     """
-    passed = (stream.dropDuplicates(["payload_hash"]).writeStream.format("parquet")
-              .outputMode("append").option("path", passed_path)
-              .option("checkpointLocation", f"{checkpoint}/passed"))
-    passed = passed.trigger(availableNow=True) if available_now else passed
-    stats = stream.groupBy("payload_hash").agg(
+    others = [c for c in stream.columns if c != "payload_hash"]
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy("payload_hash").agg(
+        F.min_by(F.struct(*others), F.struct("emitted_at", "stream")).alias("record"),
         F.min("emitted_at").alias("first_emitted_at"),
         F.min("status_id").alias("status_id"),
-        F.count(F.lit(1)).alias("landings"))
-    return [passed.start(),
-            _start_update_log(stats, stats_log, f"{checkpoint}/stats", available_now)]
+        F.count(F.lit(1)).alias("landings"),
+        F.min("batch_time").alias("first_batch"),
+        F.max("batch_time").alias("last_batch"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        is_new = F.col("first_batch") == F.col("last_batch")
+        _write_slice(batch.select("payload_hash", "first_emitted_at", "status_id", "landings",
+                                  F.when(is_new, F.col("record")).alias("record")), batch_id, stats_log)
+        written = stream.sparkSession.read.parquet(f"{stats_log}/batch_id={batch_id}")
+        _write_slice(written.where("record IS NOT NULL").select("payload_hash", "record.*"),
+                     batch_id, passed_path)
+    return _start(seen, write, checkpoint, available_now)
 
 
 def dedup_result(spark: SparkSession, stats_log: str) -> DataFrame:
@@ -121,8 +129,9 @@ def hourly_posts(stream: DataFrame) -> DataFrame:
 
 
 def start_hourly_volume(stream: DataFrame, log_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    return _start_update_log(hourly_posts(stream), log_path, checkpoint, available_now)
+                        available_now: bool = True, view: str | None = None) -> StreamingQuery:
+    """Count posts by hour; the temporary view ``view`` shows the result after every batch."""
+    return _start_counts(hourly_posts(stream), "hour", log_path, checkpoint, available_now, view)
 
 
 # -- hashtag counts ----------------------------------------------------------------
@@ -136,10 +145,6 @@ def tag_posts(stream: DataFrame) -> DataFrame:
 
 
 def start_hashtag_counts(stream: DataFrame, log_path: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    return _start_update_log(tag_posts(stream), log_path, checkpoint, available_now)
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    for q in queries:
-        q.awaitTermination()
+                         available_now: bool = True, view: str | None = None) -> StreamingQuery:
+    """Count posts by tag; the temporary view ``view`` shows the result after every batch."""
+    return _start_counts(tag_posts(stream), "tag", log_path, checkpoint, available_now, view)

@@ -1,9 +1,11 @@
 """Classifiers: held-out accuracy, null handling, determinism, custom models."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from postsift.operators.classify import (LabelModel, classify_with, post_texts, register_model,
+from postsift.operators.classify import (LabelModel, classify_with, label_entities, post_texts, register_model,
                                          train_label_model, training_examples)
 from postsift.plans import labelling
 from postsift.plans.corpus import Corpus
@@ -49,6 +51,41 @@ def test_labels_null_iff_text_null_and_equal_texts_agree(spark, split):
     assert 0.0 <= rows["a"]["topic_score"] <= 1.0
 
 
+def test_entity_comes_from_the_most_confident_phrase(spark, split):
+    _, train, test = split
+    model = train_label_model(train, ["entity"])
+    posts = test.select("tweet_id", "text").orderBy("tweet_id").limit(20).collect() + [("none", None), ("blank", "")]
+    parts = []
+    for key, text in posts:
+        words = [w for w in re.split(r'[\s,.!?;:"()]+', text or "") if w]
+        parts += [(key, " ".join(words[i:i + 3])) for i in range(max(len(words) - 2, 1))]
+    scored = model.transform(spark.createDataFrame(parts, "tweet_id string, text string"), score_tasks=["entity"])
+    best = {}
+    for r in scored.collect():
+        best[r.tweet_id] = max(best.get(r.tweet_id, (0.5, None)), (r.entity_score, r.entity))
+    df = spark.createDataFrame(posts, "tweet_id string, text string")
+    whole = {r.tweet_id: r.entity for r in model.transform(df).collect()}
+    got = {r.tweet_id: r.entity for r in label_entities(model, df).collect()}
+    assert got == {key: best[key][1] or whole[key] for key, text in posts if text is not None} | {"none": None}
+
+
+def test_each_query_meets_its_bar(spark, medium_dir):
+    c = Corpus(spark, medium_dir)
+    english = c.landing.export_rows.where("lang = 'en'").select(F.col("status_id").alias("tweet_id"))
+    for task, bar in BARS.items():
+        out = getattr(labelling, f"classify_{task}")(spark, medium_dir)
+        truth = c.current_labels.select("tweet_id", F.col(task).alias("truth")).where("truth IS NOT NULL")
+        hits = out.join(truth, "tweet_id").join(english, "tweet_id", "left_semi")
+        assert hits.agg(F.avg((F.col(task) == F.col("truth")).cast("double"))).first()[0] >= bar, task
+
+
+def test_agreement_is_measured_on_held_out_posts(spark, medium_dir):
+    labelled = Corpus(spark, medium_dir).current_labels.count()
+    for r in labelling.label_agreement(spark, medium_dir).collect():
+        assert 0 < r.posts < labelled / 3
+        assert BARS[r.task] <= r.accuracy < 1
+
+
 def test_model_round_trip(spark, split, tmp_dir):
     _, train, test = split
     model = train_label_model(train, ["sentiment"])

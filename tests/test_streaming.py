@@ -50,8 +50,8 @@ def test_running_counts_survive_restart(spark, small_dir, tmp_dir):
         stream = ls.read_landing_stream(spark, landing, files_per_batch=1)
         ls.start_hashtag_counts(stream, f"{tmp_dir}/tags", f"{tmp_dir}/ck_t").awaitTermination()
         stream = ls.read_landing_stream(spark, landing, files_per_batch=1)
-        ls.await_all(ls.start_dedup_records(stream, f"{tmp_dir}/passed", f"{tmp_dir}/stats",
-                                            f"{tmp_dir}/ck_d"))
+        ls.start_dedup_records(stream, f"{tmp_dir}/passed", f"{tmp_dir}/stats",
+                               f"{tmp_dir}/ck_d").awaitTermination()
     batch = spark.read.parquet(src)
     hours = ls.hourly_posts(batch)
     assert bag(ls.current_counts(spark, f"{tmp_dir}/hours", ["hour"], "posts")
@@ -65,3 +65,25 @@ def test_running_counts_survive_restart(spark, small_dir, tmp_dir):
     stats = ls.dedup_result(spark, f"{tmp_dir}/stats")
     want = batch.groupBy("payload_hash").agg(F.min("status_id"), F.min("emitted_at"), F.count(F.lit(1)))
     assert bag(stats.collect()) == bag(want.collect())
+
+
+def test_first_landing_passes_from_a_batch_of_several_files(spark, small_dir, tmp_dir):
+    rows = spark.read.parquet(f"{small_dir}/export_rows.parquet")
+    landing = f"{tmp_dir}/landing"
+    rows.repartition(8).write.parquet(landing)
+    ls.start_dedup_records(ls.read_landing_stream(spark, landing), f"{tmp_dir}/passed",
+                           f"{tmp_dir}/stats", f"{tmp_dir}/ck").awaitTermination()
+    passed = spark.read.parquet(f"{tmp_dir}/passed").select("payload_hash", "emitted_at")
+    want = rows.groupBy("payload_hash").agg(F.min("emitted_at"))
+    assert bag(passed.collect()) == bag(want.collect())
+
+
+def test_hourly_view_shows_every_batch(spark, small_dir, tmp_dir):
+    first, second = land_in_parts(spark, f"{small_dir}/export_rows.parquet", tmp_dir, 2)
+    landing, totals = f"{tmp_dir}/landing", []
+    for part in (first, second):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        ls.start_hourly_volume(ls.read_landing_stream(spark, landing), f"{tmp_dir}/hours", f"{tmp_dir}/ck",
+                               view="posts_by_hour").awaitTermination()
+        totals.append(spark.sql("SELECT sum(posts) FROM posts_by_hour").first()[0])
+    assert 0 < totals[0] < totals[1]
