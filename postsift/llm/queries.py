@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postsift.llm import class_lm, line_dedup, mixing, multiset_hash, repeats, segment, sharding, simhash, top_products, toxicity
 from postsift.llm.numbering import numbered
+from postsift.session import stored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,9 +55,9 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's visible text without the lines its site repeats."""
-    pages = table(spark, data_dir, "pages").select(
+    pages = stored(table(spark, data_dir, "pages").select(
         "page_id", line_dedup.site_of(F.col("url")).alias("site"),
-        line_dedup.visible_text(F.col("html")).alias("text"))
+        line_dedup.visible_text(F.col("html")).alias("text")), "page-texts")
     return line_dedup.drop_boilerplate(pages, "site", "text")
 
 
