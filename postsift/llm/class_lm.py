@@ -1,19 +1,21 @@
 """A class-based bigram language model with classes found by exchange clustering.
 
-``P(word | previous) = P(class | previous class) * P(word | class)``. The most
-frequent words are clustered by the exchange algorithm: each word moves to the
-class that most raises the likelihood of the bigrams, until none moves. All
-other words share one open class, whose emission probabilities come from their
-own counts and leave room for unseen words. So the probabilities of all known
-words and one unknown word sum to one after every history.
+``P(word | previous) = P(class | previous class) * P(word | class)``. Every word
+of the training texts has a class. The exchange algorithm clusters the most
+frequent words first: each moves to the class that most raises the likelihood of
+the bigrams, until none moves. Then all words move in rounds, each to the class
+under which the classes of its neighbours are most likely. Every class leaves
+room for unseen words, so the probabilities of all known words and one unknown
+word sum to one after every history.
 
 Words are told apart by 64-bit hashes of their lower-cased bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +39,12 @@ def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, upto, END), np.append(0, upto + np.arange(1, len(upto) + 1))
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each word, summed over the partition in memory of bounded size."""
+def _counted(batches: Iterator[pa.RecordBatch], keys: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of each of the ``keys`` of the tokens, summed over the partition in memory of bounded size."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         for block in blocks(batch.column(0)):
-            held.append(np.unique(tokens(block)[0], return_counts=True))
+            held.append(np.unique(keys(tokens(block)[0]), return_counts=True))
             if sum(len(w) for w, _ in held) > MERGE_ROWS:
                 held = [_merged(held)]
                 if len(held[0][0]) > MERGE_ROWS // 2:
@@ -110,51 +112,154 @@ def exchange_classes(bigrams: np.ndarray, classes: int, fixed: int, sweeps: int
     return of
 
 
+class Lookup(NamedTuple):
+    """Classes of some words, by their sorted hashes."""
+
+    words: np.ndarray
+    classes: np.ndarray
+
+    def find(self, seq: np.ndarray) -> np.ndarray:
+        """The class of each word, or -1."""
+        at = np.minimum(np.searchsorted(self.words, seq), len(self.words) - 1)
+        return np.where(self.words[at] == seq, self.classes[at], -1)
+
+
+class Cells(NamedTuple):
+    """A word and the class of a neighbour in one number.
+
+    The low bits hold the neighbour's class, plus ``size`` if it stands before
+    the word; the others are the word's.
+    """
+
+    size: int
+
+    @property
+    def bits(self) -> int:
+        return (2 * self.size - 1).bit_length()
+
+    def of(self, words: np.ndarray, before: bool, classes: np.ndarray | int = 0) -> np.ndarray:
+        return (words >> self.bits << self.bits) + (self.size * before + classes)
+
+    def known(self, texts: DataFrame, lookup: Lookup) -> DataFrame:
+        """(word, n): how often each cell occurs with a neighbour that ``lookup`` has."""
+        shared = texts.sparkSession.sparkContext.broadcast(lookup)
+
+        def keys(seq: np.ndarray) -> np.ndarray:
+            previous, classes = np.append(END, seq[:-1]), shared.value.find(seq)
+            before = np.append(shared.value.find(np.array([END])), classes[:-1])
+            return np.concatenate([self.of(previous, False, classes)[classes >= 0],
+                                   self.of(seq, True, before)[before >= 0]])
+
+        return texts.mapInArrow(lambda batches: _counted(batches, keys), "word long, n long")
+
+    def others(self, texts: DataFrame, lookup: Lookup, classes: DataFrame) -> DataFrame:
+        """(word, n): the cells of all other neighbours. None of these is common, so no key of the join is hot."""
+        shared = texts.sparkSession.sparkContext.broadcast(lookup)
+
+        def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in blocks(batch.column(0)):
+                    seq = tokens(block)[0]
+                    previous, rare = np.append(END, seq[:-1]), shared.value.find(seq) < 0
+                    before = np.append(False, rare[:-1])
+                    yield _record(word=np.concatenate([seq[rare], previous[before]]), cell=np.concatenate(
+                        [self.of(previous[rare], False), self.of(seq[before], True)]))
+
+        return texts.mapInArrow(pairs, "word long, cell long").join(
+            classes.select("word", "class").hint("shuffle_hash"), "word").select(
+            (F.col("cell") + F.col("class")).alias("word"), F.lit(1).cast("long").alias("n"))
+
+    def moved(self, cells: DataFrame, classes: DataFrame, table: np.ndarray | None) -> DataFrame:
+        """``classes`` (word, n, class) after each word moved to its best class by the bigrams of classes ``table``.
+
+        Without a table no word moves. Rows of class -1 hold the new bigram
+        counts: ``word`` is the place in the table.
+        """
+        size, bits = self.size, self.bits
+        if table is not None:
+            smooth = table + 0.1
+            fit = np.concatenate([np.log(smooth / smooth.sum(1, keepdims=True)).T, np.log(smooth / smooth.sum(0))])
+            fit = fit[:, :size - 1].astype(np.float32)
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, own = [], []
+            for batch in batches:
+                word, n, of = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+                held.append((word[of < 0], n[of < 0]))
+                own.append(np.stack([word, n, of])[:, of >= 0])
+            if not own:
+                return
+            words_ = np.concatenate(own, 1)
+            word, n, of = words_[:, np.argsort(words_[0])]
+            cell, times = _merged(held)
+            at, key = np.searchsorted(word >> bits, cell >> bits), cell & ((1 << bits) - 1)
+            firsts = np.flatnonzero(np.diff(at, prepend=-1))
+            for low in range(0, len(firsts) if table is not None else 0, 1 << 14):
+                own_firsts = firsts[low:low + (1 << 14)]
+                upto = firsts[low + (1 << 14)] if low + (1 << 14) < len(firsts) else len(at)
+                scores = fit[key[own_firsts[0]:upto]] * times[own_firsts[0]:upto, None].astype(np.float32)
+                of[at[own_firsts]] = np.add.reduceat(scores, own_firsts - own_firsts[0]).argmax(1)
+            of[word == END] = size - 1
+            after = key < size
+            found = np.bincount(of[at[after]] * size + key[after], times[after], size * size).astype(np.int64)
+            yield _record(word=np.arange(size * size), n=found, **{"class": np.full(size * size, -1)})
+            if table is not None:
+                yield _record(word=word, n=n, **{"class": of})
+
+        rows = cells.withColumn("class", F.lit(-1).cast("long")).unionByName(classes)
+        return rows.repartition(F.shiftright("word", bits)).mapInArrow(move, "word long, n long, class long")
+
+    def table(self, moved: DataFrame) -> np.ndarray:
+        """The bigram counts of classes in a result of ``moved``."""
+        found = moved.where("class = -1").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+        table = np.zeros(self.size ** 2)
+        table[found["word"].to_numpy(np.int64)] = found["n"]
+        return table.reshape(self.size, -1)
+
+
 @dataclass
 class ClassModel:
-    """``words`` (sorted hashes) are the frequent words, with counts and core numbers.
+    """``lookup`` has the frequent words' classes, ``counts`` and ``emit`` their counts and log10 P(word | class).
 
-    A core number below ``len(emit) - 1`` names a clustered word or the end of a
-    text; the last stands for the open class.
+    The last class is that of the end of a text. ``step`` has log10 P(class |
+    previous class); its last row follows an unseen word, its last column is the
+    probability of one. ``sizes`` are the classes' denominators.
     """
 
-    words: np.ndarray
+    lookup: Lookup
     counts: np.ndarray
-    core: np.ndarray
-    classes: np.ndarray
-    step: np.ndarray
     emit: np.ndarray
+    step: np.ndarray
+    sizes: np.ndarray
     total: int
     types: int
     discount: float
-    open_total: int
-    open_types: int
 
-    def local_scores(self, block: Block) -> dict[str, np.ndarray | list]:
-        """Each text's sums over the words known here, and its other words."""
+    def local_scores(self, block: Block) -> dict[str, np.ndarray | pa.Array]:
+        """Each text's sums over the words known here, and its other words with their neighbours' classes."""
         seq, first = tokens(block)
-        at = np.minimum(np.searchsorted(self.words, seq), len(self.words) - 1)
-        known = self.words[at] == seq
-        core = np.where(known, self.core[at], len(self.emit) - 1)
-        classes = self.classes[core]
-        previous = np.append(self.classes[len(self.emit) - 2], classes[:-1])
-        in_open = core == len(self.emit) - 1
-        score = self.step[previous, classes] + self.emit[core]
-        score += np.where(known & in_open, np.log10(self._open(self.counts[at])), 0)
-        base = np.where(known, np.log10(self.counts[at] + 0.1), 0)
-        rare = np.flatnonzero(~known)
+        at = np.minimum(np.searchsorted(self.lookup.words, seq), len(self.lookup.words) - 1)
+        here = self.lookup.words[at] == seq
+        classes = np.where(here, self.lookup.classes[at], -1)
+        previous = np.append(len(self.sizes) - 1, classes[:-1])
+        following = np.append(classes[1:], -1)
+        score = np.where(here, self.emit[at], 0) + np.where(here & (previous >= 0), self.step[previous, classes], 0)
+        known = here & (self.counts[at] > 0)
+        base = np.where(here, np.log10(self.counts[at] + 0.1), 0)
+        rare = np.flatnonzero(~here)
         ends = np.searchsorted(rare, first)
+        others = pa.StructArray.from_arrays([pa.array(x[rare]) for x in (seq, previous, following)],
+                                            names=["word", "previous", "following"])
         return {"n_tokens": np.diff(first), "known": np.add.reduceat(known.astype(np.int64), first[:-1]),
                 "base": np.add.reduceat(base, first[:-1]), "score": np.add.reduceat(score, first[:-1]),
-                "rare": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(seq[rare]))}
-
-    def _open(self, n: np.ndarray) -> np.ndarray:
-        return np.maximum(n - self.discount, 1e-3) / (self.open_total + 1)
+                "rare": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), others)}
 
-    def open_score(self, n: Column) -> Column:
-        """log10 P(word | open class) of a word seen ``n`` times; null is the unknown word."""
-        unseen = (self.discount * self.open_types + 1) / (self.open_total + 1)
-        return F.log10(F.when(n.isNull(), F.lit(unseen)).otherwise((n - self.discount) / (self.open_total + 1)))
+    def rare_score(self, n: Column, of: Column, previous: Column, following: Column) -> Column:
+        """log10 P(word | previous), and of the next word's class if that is known; a null ``n`` is an unseen word."""
+        steps, width = F.lit(self.step.ravel().tolist()), len(self.step)
+        emit = F.when(n.isNull(), 0.0).otherwise(F.log10((n - self.discount) / F.get(F.lit(self.sizes.tolist()), of.cast("int"))))
+        return (emit + F.get(steps, (previous * width + of).cast("int"))
+                + F.when(following >= 0, F.get(steps, (of * width + following).cast("int"))).otherwise(0.0))
 
 
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -166,32 +271,30 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 def train(texts: DataFrame, text_col: str, clustered: int = 1000, classes: int = 40,
-          frequent: int = 250_000) -> tuple[ClassModel, DataFrame]:
-    """The model and the counts (word, n) of all words of ``texts``.
+          frequent: int = 250_000, rounds: int = 2) -> tuple[ClassModel, DataFrame]:
+    """The model and the table (word, n, class) of all words of ``texts``.
 
-    Every word counts. The driver receives the ``frequent`` most frequent words
-    and the bigram counts of the ``clustered`` most frequent, whatever the
-    input's size.
+    Every word counts and has a class. The ``clustered`` most frequent words
+    start the classes; then all words move, in ``rounds``. The driver receives
+    the ``frequent`` most frequent words and the bigram counts of the
+    ``clustered``, whatever the input's size.
     """
     spark, texts = texts.sparkSession, texts.select(text_col)
-    counts = stored(texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(
-        F.sum("n").alias("n")), "word-counts")
+    counts = stored(texts.mapInArrow(lambda batches: _counted(batches, lambda seq: seq), "word long, n long").groupBy(
+        "word").agg(F.sum("n").alias("n")), "word-counts")
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = _most_frequent(counts.where(F.col("word") != END), frequent).toPandas().sort_values(
-        ["n", "word"], ascending=[False, True])
-    names = np.append(top["word"].to_numpy(np.int64)[:clustered], END)
-    opened, closed = len(names), len(names) - 1
+    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(clustered).toPandas()
+    names = np.append(top["word"].to_numpy(np.int64), END)
+    closed, opened = len(names) - 1, len(names)
     order = np.argsort(names)
-    shared = spark.sparkContext.broadcast((names[order], order))
+    shared = spark.sparkContext.broadcast(Lookup(names[order], order))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, order = shared.value
         held = np.zeros((opened + 1) ** 2, np.int64)
         for batch in batches:
             for block in blocks(batch.column(0)):
-                seq = tokens(block)[0]
-                at = np.minimum(np.searchsorted(names, seq), len(names) - 1)
-                core = np.where(names[at] == seq, order[at], opened)
+                core = shared.value.find(tokens(block)[0])
+                core[core < 0] = opened
                 held += np.bincount(np.append(closed, core[:-1]) * (opened + 1) + core, minlength=len(held))
         cells = np.flatnonzero(held)
         yield _record(cell=cells, n=held[cells])
@@ -200,32 +303,43 @@ def train(texts: DataFrame, text_col: str, clustered: int = 1000, classes: int =
     bigrams = np.zeros((opened + 1) ** 2)
     bigrams[found["cell"].to_numpy(np.int64)] = found["n"]
     bigrams = bigrams.reshape(opened + 1, -1)
-    of = exchange_classes(bigrams, classes, fixed=2)
-
-    member = np.eye(of.max() + 1)[of]
-    table = member.T @ bigrams @ member
-    share = (table.sum(0) + 0.1) / (table.sum(0) + 0.1).sum()
-    step = np.log10((table + 5 * share) / (table.sum(1, keepdims=True) + 5))
-    seen = bigrams.sum(0)
-    emit = np.log10(np.maximum(seen, 0.1) / np.maximum(member @ (member.T @ np.maximum(seen, 0.1)), 0.1))
-    emit[opened] = 0.0
-
-    rest = counts.join(F.broadcast(spark.createDataFrame([(int(x),) for x in names], "word long")), "word", "left_anti")
-    open_total, open_types, ones, twos = rest.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    cells = Cells(max(1, min(classes, closed)) + 1)
+    of = np.append(exchange_classes(bigrams, classes, fixed=2)[:closed], cells.size - 1)
+    member = np.eye(cells.size)[of]
+    table = member.T @ bigrams[:opened, :opened] @ member
+
+    lookup, placed = Lookup(names[order], of[order]), counts.withColumn(
+        "class", F.when(F.col("word") == END, cells.size - 1).otherwise(0).cast("long"))
+    for turn in range(rounds + 1):
+        near = cells.known(texts, lookup)
+        if turn:
+            near = near.unionByName(cells.others(texts, lookup, placed))
+        if turn == rounds:
+            table = cells.table(cells.moved(near, placed, None))
+            break
+        moved = stored(cells.moved(near, placed, table), "word-classes")
+        table, placed = cells.table(moved), moved.where("class >= 0")
+        top = _most_frequent(placed.where(F.col("word") != END), frequent).toPandas().sort_values("word")
+        at = np.searchsorted(top["word"].to_numpy(np.int64), END)
+        lookup = Lookup(*(np.insert(top[c].to_numpy(np.int64), at, x) for c, x in (("word", END), ("class", cells.size - 1))))
+
+    ends = int(table[:, -1].sum())
+    numbers = np.insert(top["n"].to_numpy(np.int64), at, ends)
+    words_ = placed.where(F.col("word") != END)
+    ones, twos = words_.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(0.9, max(0.1, ones / (ones + 2 * twos))) if ones else 0.5
-    ends = int(seen[closed])
-    words_ = np.append(top["word"].to_numpy(np.int64), [END] if ends else []).astype(np.int64)
-    core = np.append(np.where(np.arange(len(top)) < clustered, np.arange(len(top)), opened), [closed] if ends else [])
-    numbers = np.append(top["n"].to_numpy(np.int64), [ends] if ends else []).astype(np.int64)
-    if not len(words_):
-        words_, core, numbers = np.array([0]), np.array([opened]), np.array([1])
-    order = np.argsort(words_)
-    return ClassModel(words_[order], numbers[order], core[order].astype(np.int64), of, step, emit, total, types,
-                      discount, open_total, open_types), counts
+    sizes, kinds = np.ones(cells.size), np.zeros(cells.size)
+    for c, n, own in words_.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        sizes[c], kinds[c] = n + 1, own
+    share = (table.sum(0) + 0.1) / (table.sum(0) + 0.1).sum()
+    step = np.vstack([(table + 5 * share) / (table.sum(1, keepdims=True) + 5), share])
+    unseen = np.append((discount * kinds + 1)[:-1] / sizes[:-1], 0.0)
+    step = np.log10(np.column_stack([step, step @ unseen]))
+    emit = np.where(lookup.words == END, 0.0, np.log10(np.maximum(numbers - discount, 0.1) / sizes[lookup.classes]))
+    return ClassModel(lookup, numbers, emit, step, sizes, total, types, discount), placed
 
 
-LOCAL = "n_tokens long, known long, base double, score double, rare array<long>"
+LOCAL = "n_tokens long, known long, base double, score double, rare array<struct<word: long, previous: long, following: long>>"
 
 
 def score(docs: DataFrame, id_col: str, text_col: str, model: ClassModel, counts: DataFrame) -> DataFrame:
@@ -250,10 +364,13 @@ def score(docs: DataFrame, id_col: str, text_col: str, model: ClassModel, counts
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sums = stored(texts.mapInArrow(local, f"id {id_type}, {LOCAL}").withColumn(
         "row", F.monotonically_increasing_id()), "text-scores")
-    rare = sums.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    rare = sums.select("row", F.posexplode("rare").alias("at", "token")).select("row", "at", "token.*").join(
+        counts, "word", "left").withColumn("class", F.coalesce("class", F.lit(len(model.sizes))))
+    last = F.lag("class").over(Window.partitionBy("row").orderBy("at"))
+    rare = rare.withColumn("previous", F.when(F.col("previous") >= 0, F.col("previous")).otherwise(last))
     looked_up = rare.groupBy("row").agg(
         F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more_base"),
-        F.sum(model.open_score(F.col("n"))).alias("more_score"))
+        F.sum(model.rare_score(*map(F.col, ("n", "class", "previous", "following")))).alias("more_score"))
     norm = float(np.log10(model.total + 0.1 * (model.types + 1)))
     zero = F.lit(0)
     return sums.join(looked_up, "row", "left").select(

@@ -5,8 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from postsift.llm import class_lm
+from postsift.llm.texts import blocks
 
 SCHEMA = "doc_id long, text string, n string"
 
@@ -18,6 +20,10 @@ def texts(n, seed):
             for i in range(n)]
 
 
+def hashed(word):
+    return int(class_lm.tokens(next(blocks(pa.array([word.lower()]))))[0][0])
+
+
 def test_counts_base_score_and_held_out_gain(spark):
     train = [(i, t, "x") for i, t in enumerate(texts(200, 1))] + [(900, None, "x"), (901, "\t ", "x")]
     test = [(i, t, "x") for i, t in enumerate(texts(50, 2))] + [(None, "", "x"), (7, None, "x")]
@@ -44,20 +50,26 @@ def test_exchange_finds_alternating_classes():
 
 def test_probabilities_sum_to_one(spark):
     frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts(60, 3))], SCHEMA)
-    model, counts = class_lm.train(frame, "text", clustered=40, classes=4)
-    words = {w for t in texts(60, 3) for w in t.lower().split()} | {"", "unseen"}
-    for before in ("Name3 ", "new3x5 ", ""):
-        rows = [(0, before + w, "x") for w in words]
-        ended = class_lm.score(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", model, counts).collect()
-        assert len(ended) == len(words)
-    steps = 10 ** model.step
-    assert np.allclose(steps.sum(1), 1)
-    emit = np.bincount(model.classes, 10 ** model.emit)
-    assert np.allclose(emit[emit > 0], 1)
-    opened = model._open(np.array([r.n for r in counts.collect() if r.word not in model.words[model.core < 40]
-                                   and r.word != class_lm.END])).sum()
-    unseen = (model.discount * model.open_types + 1) / (model.open_total + 1)
-    assert abs(opened + unseen - 1) < 1e-9
+    known = sorted({w for t in texts(60, 3) for w in t.lower().split()})
+    for frequent in (250_000, 45):
+        model, counts = class_lm.train(frame, "text", clustered=40, classes=4, frequent=frequent)
+        classes = {r.word: r["class"] for r in counts.collect()}
+        for before in ("Name3", "new3x5", "never seen"):
+            rows = [(i, f"{before} {w}", "x") for i, w in enumerate(("", *known, "unseen"))]
+            scores = {r.id: r.score for r in class_lm.score(
+                spark.createDataFrame(rows, SCHEMA), "doc_id", "text", model, counts).collect()}
+            end = [model.step[classes.get(hashed(text.split()[-1]), len(model.sizes)), -2] for _, text, _ in rows]
+            chance = sum(10 ** (scores[i] - end[i] - scores[0] + end[0]) for i in range(1, len(rows)))
+            assert abs(chance + 10 ** end[0] - 1) < 1e-6
+
+
+def test_every_word_has_the_class_of_its_neighbours(spark):
+    frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts(200, 1))], SCHEMA)
+    model, counts = class_lm.train(frame, "text", clustered=10, classes=2, frequent=20)
+    classes = {r.word: r["class"] for r in counts.collect()}
+    named = [{classes[hashed(f"{kind}{i}")] for i in range(30)} for kind in ("name", "verb")]
+    assert len(named[0]) == len(named[1]) == 1 and named[0] != named[1]
+    assert len(classes) == 60 + 200 + 1
 
 
 def test_empty_table(spark):
