@@ -1,7 +1,7 @@
 """From raw documents to mixed, tokenized training text, in five stages.
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all rows it is given.
-The first four return the columns of ``docs``; the last returns token ids.
+The first four return the columns of ``docs``; the last returns token ids in mix order.
 """
 
 from __future__ import annotations
@@ -41,9 +41,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Two different tokenizations of every document, by the model in the folder ``TOKENIZER_DIR``."""
+    """Two different tokenizations of every document, by the model in the folder ``TOKENIZER_DIR``.
+
+    Files do not keep the order of rows, so every row has its document's
+    ``slot`` in the mix of sources, and rows are sorted by it.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segment.sampled_pieces(docs, "doc_id", "text", model, 2).withColumnRenamed("id", "doc_id")
+    placed = mixing.mix(docs.select("doc_id", "source", "text"), "source", "doc_id")
+    ordered = mixing.in_mix_order(placed, rows_per_part=2000).select(F.struct("doc_id", "slot").alias("key"), "text")
+    return segment.sampled_pieces(ordered, "key", "text", model, 2, "key.doc_id").select("id.*", *segment.OUT)
 
 
 STAGES = [

@@ -292,12 +292,14 @@ def _log_inclusion(above: float) -> float:
 OUT = {"sample": "int", "ids": "array<int>", "log_prob": "double", "log_inclusion": "double"}
 
 
-def sampled_pieces(docs: DataFrame, id_col: str, text_col: str, model_file: str, k: int = 2) -> DataFrame:
+def sampled_pieces(docs: DataFrame, id_col: str, text_col: str, model_file: str, k: int = 2,
+                   seed_col: str | None = None) -> DataFrame:
     """(id, sample, ids, log_prob, log_inclusion): up to ``k`` different tokenizations of every text.
 
     ``Vocabulary.decode`` gives the text back exactly. Null texts count as
     empty and have one tokenization. Rows with equal ids and texts get equal
-    samples; a null id is a key like any other.
+    samples; a null id is a key like any other. ``seed_col`` replaces the id as
+    the source of the noise.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
 
@@ -318,6 +320,6 @@ def sampled_pieces(docs: DataFrame, id_col: str, text_col: str, model_file: str,
                     names=["id", *OUT])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("key"),
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(seed_col or id_col).alias("key"),
                        F.col(text_col).alias("text")).mapInArrow(
         run, ", ".join(f"{name} {kind}" for name, kind in {"id": id_type, **OUT}.items()))
