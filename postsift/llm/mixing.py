@@ -16,6 +16,8 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from postsift.llm.numbering import numbered
 
+LEAST_SHARE = 4
+
 
 def schedule(shares: list[int]) -> list[list[int]]:
     """Each source's slots in one period of ``sum(shares)`` slots.
@@ -39,8 +41,13 @@ def schedule(shares: list[int]) -> list[list[int]]:
 
 
 def tempered_shares(sizes: dict, power: float, period: int) -> dict:
-    """Whole shares of about ``period`` slots in proportion to ``size ** power``."""
+    """Whole shares in proportion to ``size ** power``.
+
+    They add up to about ``period`` slots, or to as many more as give the
+    smallest source ``LEAST_SHARE``, so that rounding keeps the proportions.
+    """
     total = sum(n ** power for n in sizes.values())
+    period = max(period, LEAST_SHARE * total / min((n ** power for n in sizes.values()), default=1))
     return {source: max(1, round(period * n ** power / total)) for source, n in sizes.items()}
 
 

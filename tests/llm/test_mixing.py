@@ -35,6 +35,11 @@ def test_mix_keeps_all_rows_and_columns(spark):
     assert abs(len(first) - 35 * 3 / 7) < 1
 
 
+def test_a_large_source_keeps_its_share_beside_thousands_of_small_ones():
+    shares = mixing.tempered_shares({"large": 333_333} | {i: 133 for i in range(5000)}, 0.5, 1000)
+    assert abs(shares["large"] / shares[0] - (333_333 / 133) ** 0.5) < 1
+
+
 def test_order_and_empty_table(spark):
     docs = spark.range(1000).selectExpr("id as doc_id", "'s' as source")
     mixed = mixing.in_mix_order(mixing.mix(docs, "source", "doc_id"), rows_per_part=300)
