@@ -296,7 +296,7 @@ def sampled_pieces(docs: DataFrame, id_col: str, text_col: str, model_file: str,
                    seed_col: str | None = None) -> DataFrame:
     """(id, sample, ids, log_prob, log_inclusion): up to ``k`` different tokenizations of every text.
 
-    ``Vocabulary.decode`` gives the text back exactly. Null texts count as
+    ``with_decoded`` gives the text back exactly. Null texts count as
     empty and have one tokenization. Rows with equal ids and texts get equal
     samples; a null id is a key like any other. ``seed_col`` replaces the id as
     the source of the noise.
@@ -323,3 +323,13 @@ def sampled_pieces(docs: DataFrame, id_col: str, text_col: str, model_file: str,
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(seed_col or id_col).alias("key"),
                        F.col(text_col).alias("text")).mapInArrow(
         run, ", ".join(f"{name} {kind}" for name, kind in {"id": id_type, **OUT}.items()))
+
+
+def with_decoded(rows: DataFrame, ids_col: str, model_file: str, name: str) -> DataFrame:
+    """``rows`` with a column ``name``: the text that was cut into the piece ids of ``ids_col``; null stays null."""
+    vocabulary = rows.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
+
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else vocabulary.value.decode(x) for x in ids.to_pylist()], pa.string())
+    return rows.withColumn(name, decoded(F.col(ids_col)))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from postsift.llm import segment
+from postsift.llm import queries, segment
 from postsift.llm.texts import blocks
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -47,3 +47,10 @@ def test_round_trip_and_distinct_samples(spark, vocabulary):
         assert all(r.log_prob <= 1e-9 and r.log_inclusion <= 0 for r in own)
     assert sum(r.id == 7 for r in out) == 8 and sum(r.id is None for r in out) == 4
     assert segment.sampled_pieces(frame.limit(0), "doc_id", "text", MODEL).count() == 0
+
+
+def test_every_sample_of_a_table_decodes_to_its_text(spark, small_dir):
+    out = queries.sampled_tokens(spark, small_dir)
+    assert out.where("exact").count() == out.count() > 0
+    odd = spark.createDataFrame([(1, None), (2, [])], "id int, ids array<int>")
+    assert [r.text for r in segment.with_decoded(odd, "ids", MODEL, "text").orderBy("id").collect()] == [None, ""]
