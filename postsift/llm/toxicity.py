@@ -94,10 +94,9 @@ class Grammar:
 
 def features(word: str) -> Iterator[str]:
     """The word and its stems of 4 to 6 letters."""
-    if len(word) >= HEAD:
-        yield word
-        for n in range(HEAD, min(len(word), 7)):
-            yield word[:n] + "*"
+    yield word
+    for n in range(HEAD, min(len(word), 7)):
+        yield word[:n] + "*"
 
 
 def _document_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

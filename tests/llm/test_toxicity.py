@@ -35,3 +35,10 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all((got[i] >= 0.5) == (i % 5 == 0) for i in range(400, 600))
     assert got[900] == got[901] < 0.5 < got[None]
     assert toxicity.learn(frame, known.limit(0)) == toxicity.Grammar()
+
+
+def test_short_insults_are_learned(spark):
+    rows = [(i, "a calm river" + " zub" * (i % 5 == 0), int(i % 5 == 0)) for i in range(300)]  # "zub" is made up for the test
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.learn(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    assert grammar.score("one zub here") >= 0.5 > grammar.score("one zubby river")
