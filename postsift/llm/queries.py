@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postsift.llm import class_lm, line_dedup, mixing, multiset_hash, repeats, segment, sharding, simhash, top_products, toxicity
+from postsift.llm import class_lm, line_dedup, mixing, multiset_hash, repeats, segment, sharding, simhash, top_products, toxicity, vantage_clusters
 from postsift.llm.numbering import numbered
 from postsift.session import stored
 
@@ -21,12 +21,17 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 largest inner products of every 20th vector, over components in steps of 1/64."""
+def whole_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, vector): the embeddings without null or infinite components, in steps of 1/64."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
-    vectors = table(spark, data_dir, "embeddings").where(finite).select(
+    return table(spark, data_dir, "embeddings").where(finite).select(
         F.col("vec_id").alias("id"), steps.alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every 20th vector, over components in steps of 1/64."""
+    vectors = whole_vectors(spark, data_dir)
     return top_products.top_products(vectors.where("id % 20 = 0"), vectors, 20)
 
 
@@ -105,3 +110,16 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered(dealt, "shard", F.col("doc_id"), "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 64-component vector's cluster after three rounds from 16 hash-chosen vectors."""
+    found = vantage_clusters.cluster(whole_vectors(spark, data_dir), 64, 16, 3,
+                                     F.sha2(F.concat(F.lit("1:"), F.col("id").cast("string")), 256))
+    total = F.sum(F.col("inertia").cast("decimal(38,0)")).over(Window.partitionBy())
+    places = found.centroids.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"),
+        F.least(total, F.lit(vantage_clusters.LARGEST)).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256).alias("centroid_sha256"))
+    return found.members.withColumnRenamed("id", "vec_id").join(F.broadcast(places), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
