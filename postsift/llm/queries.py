@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, data_dir)``. A folder holds one Parquet table per
 name: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and
+``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postsift.llm import class_lm, line_dedup, mixing, multiset_hash, repeats, segment, sharding, simhash, top_products, toxicity, vantage_clusters
+from postsift.llm import class_lm, line_dedup, mixing, multiset_hash, repeats, segment, sharding, simhash, top_products, toxicity, turn_trie, vantage_clusters
 from postsift.llm.numbering import numbered
 from postsift.session import stored
 
@@ -123,3 +124,18 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256).alias("centroid_sha256"))
     return found.members.withColumnRenamed("id", "vec_id").join(F.broadcast(places), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each prefix that conversations share, once they open alike.
+
+    Up to three first turns of each conversation, as many as its id's CRC-32
+    modulo 4 says, are replaced by those of the first of its 20 neighbours.
+    """
+    own = stored(turn_trie.encode_turns(table(spark, data_dir, "conversations")), "turn-sequences")
+    openings = own.where("conv_id % 20 = 0").select(F.col("conv_id").alias("opener"), F.slice("turns", 1, 3).alias("opening"))
+    given = (F.crc32(F.col("conv_id").cast("string")) % 4).cast("int")
+    opening = F.slice(F.coalesce("opening", F.slice("turns", 1, 0)), F.lit(1), given)
+    rest = F.slice("turns", given + 1, F.size("turns"))
+    rebuilt = own.join(openings, F.col("conv_id") - F.col("conv_id") % 20 == F.col("opener"), "left")
+    return turn_trie.prefix_nodes(rebuilt.select("conv_id", F.concat(opening, rest).alias("turns")))
