@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postsift.llm import class_lm, line_dedup, mixing, multiset_hash, repeats, segment, sharding, simhash, top_products, toxicity, turn_trie, vantage_clusters
+from postsift.llm import class_lm, line_dedup, mixing, multiset_hash, repeats, secret_tagger, segment, sharding, simhash
+from postsift.llm import top_products, toxicity, turn_trie, vantage_clusters
 from postsift.llm.numbering import numbered
 from postsift.session import stored
 
@@ -139,3 +140,18 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = F.slice("turns", given + 1, F.size("turns"))
     rebuilt = own.join(openings, F.col("conv_id") - F.col("conv_id") % 20 == F.col("opener"), "left")
     return turn_trie.prefix_nodes(rebuilt.select("conv_id", F.concat(opening, rest).alias("turns")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: those of the three patterns counted and digested, and all listed."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_tagger.find_secrets(docs, "doc_id", "text", secret_tagger.learn(docs, "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"] != "tagged")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"))
