@@ -45,7 +45,9 @@ _TEXT = "__model_text"
 
 
 # Estimator per task: "nb" (complement Naive Bayes) or "lr" (logistic regression).
-DEFAULT_ESTIMATORS = {"sentiment": "nb", "emotion": "nb", "topic": "lr", "entity": "lr"}
+DEFAULT_ESTIMATORS = {"sentiment": "nb", "emotion": "nb", "topic": "lr", "entity": "nb"}
+# What a trained model depends on besides its examples.
+SETTINGS = (TOKEN_SEPARATORS, WORD_FEATURES, DEFAULT_ESTIMATORS)
 MODEL_CLASSES = {"nb": NaiveBayesModel, "lr": LogisticRegressionModel}
 
 
@@ -189,8 +191,8 @@ def label_posts(model: LabelModel, posts: DataFrame, tasks: Sequence[str] | None
 
 
 def label_entities(model: LabelModel, posts: DataFrame, phrase_words: int = 3,
-                   min_confidence: float = 0.5) -> DataFrame:
-    """One row per post id with the type of the most confident entity in one of its texts.
+                   min_confidence: float = 0.5, key: str = "tweet_id") -> DataFrame:
+    """One row per ``key`` with the type of the most confident entity in one of its texts.
 
     Every run of ``phrase_words`` words is scored as a possible entity. Where no
     phrase reaches ``min_confidence``, the whole text decides. As in
@@ -201,14 +203,14 @@ def label_entities(model: LabelModel, posts: DataFrame, phrase_words: int = 3,
     phrases = F.transform(first, lambda i: F.struct(
         F.lit(False).alias("whole"), F.array_join(F.slice("words", i, phrase_words), " ").alias("part")))
     whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part")))
-    parts = (posts.select("tweet_id", "text", F.sha2("text", 256).alias("digest"), words.alias("words"))
-             .select("tweet_id", "digest", F.inline_outer(F.when(
+    parts = (posts.select(key, "text", F.sha2("text", 256).alias("digest"), words.alias("words"))
+             .select(key, "digest", F.inline_outer(F.when(
                  F.col("text").isNotNull(), F.concat(whole, phrases)))))
     scored = model.transform(parts, "part", ["entity"], ["entity"])
     rank = F.when(F.col("whole"), 1).when(F.col("entity_score") >= min_confidence, 0).otherwise(2)
     choice = F.when(F.col("part").isNotNull(),
                     F.struct("digest", rank.alias("rank"), (-F.col("entity_score")).alias("order"), "entity"))
-    return scored.groupBy("tweet_id").agg(F.min(choice).alias("best")).select("tweet_id", "best.entity")
+    return scored.groupBy(key).agg(F.min(choice).alias("best")).select(key, "best.entity")
 
 
 def training_examples(posts: DataFrame, current_labels: DataFrame,

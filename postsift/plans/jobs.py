@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions.timeparse import parse_created_at
 from postsift.operators import flat, nested, runs, star
-from postsift.operators.classify import LabelModel
+from postsift.operators.classify import LabelModel, label_entities
 from postsift.plans.corpus import Corpus
 from postsift.plans.labelling import label_model
 from postsift.plans.warehouse import TableSet, clean_zone, counts_frame, warehouse
@@ -85,8 +85,15 @@ def normalize_api_pages(spark: SparkSession, data_dir: str, zone_dir: str | None
 # -- loading -----------------------------------------------------------------
 
 def labelled_posts(posts: DataFrame, model: LabelModel, observation: Observation | None = None) -> DataFrame:
-    """Warehouse post rows: parsed time, four labels (null iff text is null)."""
-    out = model.transform(posts.withColumn("created_raw", F.col("created_at")))
+    """Warehouse post rows: parsed time, four labels (null iff text is null).
+
+    Entities come from phrases, which are scored once for each text and joined
+    back by the text's digest.
+    """
+    rows = posts.withColumns({"created_raw": F.col("created_at"), "text_digest": F.sha2("text", 256)})
+    entities = label_entities(model, rows.where("text IS NOT NULL").select("text_digest", "text"), key="text_digest")
+    out = model.transform(rows, tasks=[t for t in LABEL_SETS if t != "entity"])
+    out = out.join(entities, "text_digest", "left").drop("text_digest")
     out = out.withColumn("created_at", parse_created_at("created_raw"))
     if observation is not None:
         out = out.observe(observation,

@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.operators.classify import (LabelModel, label_entities, label_posts,
+from postsift.operators.classify import (SETTINGS, LabelModel, label_entities, label_posts,
                                          train_label_model, training_examples)
 from postsift.plans.corpus import Corpus
 from postsift.schemas import LABEL_SETS
-from postsift.session import stored
+from postsift.session import checkpoint_root, found_paths, stored
+
+log = logging.getLogger(__name__)
 
 
 def label_model(corpus: Corpus, tasks=tuple(LABEL_SETS)) -> LabelModel:
-    """Classifiers trained on the corpus's current human labels."""
-    return train_label_model(training_examples(corpus.post_texts, corpus.current_labels), tasks)
+    """Classifiers for the corpus's current human labels, trained only when these change.
+
+    Each task's model is saved in the shared checkpoint folder under a digest of
+    the labelled texts and the training settings, where later jobs find it.
+    """
+    spark = corpus.spark
+    examples = stored(training_examples(corpus.post_texts, corpus.current_labels), "labelled-texts")
+    row = F.xxhash64(*sorted(examples.columns)).cast("decimal(38,0)")
+    digest = hashlib.sha256(f"{examples.agg(F.count(F.lit(1)), F.sum(row)).first()} {SETTINGS}".encode()).hexdigest()
+    root, models = f"{checkpoint_root(spark)}/postsift-labels-{digest[:24]}", []
+    for task in tasks:
+        saved = found_paths(spark, f"{root}-{task}-*/labels/_SUCCESS")
+        if saved:
+            models.append(LabelModel.load(spark, saved[0].removesuffix("/labels/_SUCCESS")))
+        else:
+            log.info("training the %s model", task)
+            models.append(train_label_model(examples, [task]))
+            models[-1].save(spark, f"{root}-{task}-{uuid.uuid4().hex[:8]}")
+    return LabelModel(models[0].featurizer, {t: m for one in models for t, m in one.models.items()},
+                      {t: names for one in models for t, names in one.labels.items()})
 
 
 def _classify(spark: SparkSession, data_dir: str, task: str, scores=()) -> DataFrame:
@@ -42,9 +66,11 @@ def classify_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four labels for every post in one scoring pass."""
+    """All four labels for every post, each as its own query gives it."""
     c = Corpus(spark, data_dir)
-    return label_posts(label_model(c), c.post_texts, list(LABEL_SETS))
+    model = label_model(c)
+    others = label_posts(model, c.post_texts, [t for t in LABEL_SETS if t != "entity"])
+    return others.join(label_entities(model, c.post_texts), "tweet_id").select("tweet_id", *LABEL_SETS)
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.schemas import RUN_COLUMNS, USER_COLUMNS, WAREHOUSE_TABLES, conform, ddl
+from postsift.session import found_paths
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +71,7 @@ class TableSet:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet "
                 f"PARTITIONED BY (source, search_query) LOCATION '{self.location}/{table}'")
-            if table not in existing and _path_exists(self.spark, f"{self.location}/{table}"):
+            if table not in existing and found_paths(self.spark, f"{self.location}/{table}"):
                 self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
                 self.spark.catalog.refreshByPath(f"{self.location}/{table}")
         return self
@@ -155,13 +156,6 @@ def scan_clean(zone: TableSet, table: str, runs: Sequence[Run] | None = None) ->
     return df.select(*[c for c, _ in zone.tables[table]], *RUN_COLUMNS)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def _sql_str(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 

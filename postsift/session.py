@@ -75,3 +75,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def found_paths(spark: SparkSession, pattern: str, only_files: bool = False) -> list[str]:
+    """Existing paths that match a path or glob, on whatever file system it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().toString() for f in files.globStatus(path) or [] if f.isFile() or not only_files)

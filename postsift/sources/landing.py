@@ -8,12 +8,13 @@ after the landing: ``export_rows`` (flat export records), ``api_pages``
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.session import found_paths
+
 LANDED_TABLES = ("export_rows", "api_pages", "search_records", "post_labels",
                  "keyword_runs")
 
@@ -31,37 +32,31 @@ FLAT_PAYLOAD_COLUMNS = [
 ENVELOPE_COLUMNS = ["emitted_at", "payload_hash"]
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of a landed table under ``root``.
 
     A ``name.parquet`` file or folder is preferred; a bare ``name`` folder
     is accepted too.
     """
     root = root.rstrip("/")
-    local = root.replace("file:", "") if root.startswith("file:") or "://" not in root else None
-    candidate = f"{root}/{name}.parquet"
-    if local is not None and not os.path.exists(f"{local}/{name}.parquet") \
-            and os.path.exists(f"{local}/{name}"):
-        return f"{root}/{name}"
-    return candidate
+    whole = f"{root}/{name}.parquet"
+    bare = not found_paths(spark, whole) and found_paths(spark, f"{root}/{name}")
+    return f"{root}/{name}" if bare else whole
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the streaming file source accepts for ``path``.
 
-    The file source wants a folder or a glob; a single local file is
-    turned into a one-file glob by bracketing its last character.
+    The file source wants a folder or a glob; a single file is turned into
+    a one-file glob by bracketing its last character.
     """
-    local = path.replace("file:", "") if "://" not in path or path.startswith("file:") else None
-    if local is not None and os.path.isfile(local):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    return f"{path[:-1]}[{path[-1]}]" if found_paths(spark, path, only_files=True) else path
 
 
 def read_landed(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                 **options: str) -> DataFrame:
     """Full scan of one landed table (column pruning and filters push down)."""
-    return spark.read.format(fmt).options(**options).load(table_path(root, name))
+    return spark.read.format(fmt).options(**options).load(table_path(spark, root, name))
 
 
 @dataclass
@@ -102,7 +97,7 @@ class Landing:
         return self.table("keyword_runs")
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return table_path(self.spark, self.root, name)
 
 
 def read_search_pages(spark: SparkSession, path: str, schema=None, multi_line: bool = False) -> DataFrame:

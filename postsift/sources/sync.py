@@ -36,7 +36,7 @@ def start_incremental_sync(spark: SparkSession, source_path: str, destination: s
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    stream = reader.load(stream_path(source_path))
+    stream = reader.load(stream_path(spark, source_path))
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", destination))
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -47,7 +47,7 @@ def read_landing_stream(spark: SparkSession, path: str, files_per_batch: int | N
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.load(stream_path(path))
+    return reader.load(stream_path(spark, path))
 
 
 def _write_slice(batch: DataFrame, batch_id: int, path: str) -> None:
