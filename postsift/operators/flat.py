@@ -83,20 +83,24 @@ def flat_mentions(run_rows: DataFrame) -> DataFrame:
 
 
 def flat_split_mentions(run_rows: DataFrame) -> DataFrame:
-    """One row per mentioned user: i-th id paired with i-th handle.
+    """One row per mentioned user: i-th id paired with i-th handle."""
+    return split_mentions(run_rows.select(
+        *RUN, F.col("status_id").alias("tweet_id"), F.col("mentions_user_id").alias("user_id"),
+        F.col("mentions_screen_name").alias("username")))
+
+
+def split_mentions(mentions: DataFrame) -> DataFrame:
+    """Mention rows with their lists of ids and handles taken apart, pair by pair.
 
     Pairs missing a side (null cell, shorter list) or holding an empty
     piece are dropped.
     """
-    pairs = F.arrays_zip(F.split(F.col("mentions_user_id"), " ").alias("id"),
-                         F.split(F.col("mentions_screen_name"), " ").alias("name"))
-    exploded = (run_rows.where(F.col("mentions_user_id").isNotNull()
-                               & F.col("mentions_screen_name").isNotNull())
-                .select(*RUN, F.col("status_id").alias("tweet_id"),
-                        F.explode(pairs).alias("pair")))
+    pairs = F.arrays_zip(F.split(F.col("user_id"), " ").alias("id"), F.split(F.col("username"), " ").alias("name"))
+    others = [c for c in mentions.columns if c not in ("user_id", "username")]
+    exploded = (mentions.where(F.col("user_id").isNotNull() & F.col("username").isNotNull())
+                .select(*others, F.explode(pairs).alias("pair")))
     return (exploded
-            .select(*RUN, "tweet_id", F.col("pair.id").alias("user_id"),
-                    F.col("pair.name").alias("username"))
+            .select(*others, F.col("pair.id").alias("user_id"), F.col("pair.name").alias("username"))
             .where(F.col("user_id").isNotNull() & F.col("username").isNotNull()
                    & (F.col("user_id") != "") & (F.col("username") != ""))
             .distinct())

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from postsift.operators import flat, validate
 from postsift.operators.dimension import merge_snapshots
 from postsift.plans.corpus import Corpus
+from postsift.plans.jobs import POST_OUTPUT
+from postsift.plans.labelling import label_model
 from postsift.session import scratch_dir, stored
 from postsift.sources import csv_files, sync
 from postsift.sources.landing import Landing
 from postsift.streaming import landing_streams as ls
+from postsift.streaming.warehouse_stream import StreamedWarehouse, start_warehouse_load
 
 log = logging.getLogger(__name__)
 
@@ -110,3 +113,14 @@ def streaming_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = ls.read_landing_stream(spark, land.path("export_rows"))
     ls.start_hashtag_counts(stream, f"{work}/log", f"{work}/checkpoint").awaitTermination()
     return ls.current_counts(spark, f"{work}/log", ["tag"], "posts").select("tag", "posts")
+
+
+def streaming_warehouse_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Stream the landing table into a labelled warehouse; its post rows of every flat run."""
+    c = Corpus(spark, data_dir)
+    work = location or scratch_dir(spark, "streamed-warehouse")
+    loaded = StreamedWarehouse(spark, work)
+    start_warehouse_load(ls.read_landing_stream(spark, c.landing.path("export_rows")), c.keyword_runs, loaded,
+                         label_model(c), f"{work}/checkpoint").awaitTermination()
+    log.info("post times that could not be parsed: %d", loaded.unparsed_times())
+    return loaded.table("tweets").select(*POST_OUTPUT)

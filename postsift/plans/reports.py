@@ -1,86 +1,50 @@
-"""Dashboard reports over the star.
+"""Dashboard reports over the landed posts of all flat runs.
 
-Report posts are the clean post rows of all flat runs, each row counting
-(a post landed under two runs counts twice, as the dashboards always
-have). Labelled rows are report rows whose post has a current human label.
-Top-k reports use a total order, so ranks are repeatable.
+Report posts are the clean post rows, each counting (a post landed under two
+runs counts twice, as the dashboards always have). Labelled rows are report
+rows whose post has a current human label. ``dashboard`` gives the same
+reports for a loaded warehouse and its predicted labels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.operators import graph, runs, star
-from postsift.operators.labels import LABEL_TASKS
+from postsift.operators import graph, measures, runs
 from postsift.plans.corpus import Corpus
-from postsift.schemas import SENTIMENTS
-
-SENTIMENT_SCORE = {"positive": 1, "neutral": 0, "negative": -1}
-GRAINS = ("day", "hour")
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = Corpus(spark, data_dir).report_rows
-    return posts.agg(F.count(F.lit(1)).alias("posts"),
-                     F.min("post_time").alias("first_at"),
-                     F.max("post_time").alias("last_at"))
+    return measures.summary(Corpus(spark, data_dir).report_rows)
 
 
 def volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = Corpus(spark, data_dir).report_rows.where(F.col("post_time").isNotNull())
-    return posts.groupBy(F.to_date("post_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("posts"))
+    return measures.volume(Corpus(spark, data_dir).report_rows, "day")
 
 
 def volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = Corpus(spark, data_dir).report_rows.where(F.col("post_time").isNotNull())
-    return posts.groupBy(F.date_trunc("hour", "post_time").alias("hour")).agg(
-        F.count(F.lit(1)).alias("posts"))
-
-
-def sentiment_score(label: str = "sentiment"):
-    c = F.col(label)
-    expr = F.when(c == "positive", 1).when(c == "neutral", 0).when(c == "negative", -1)
-    return expr
+    return measures.volume(Corpus(spark, data_dir).report_rows, "hour")
 
 
 def mean_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = Corpus(spark, data_dir).labelled_rows.where(F.col("sentiment").isNotNull())
-    return rows.agg(F.count(F.lit(1)).alias("posts"),
-                    F.avg(sentiment_score()).cast("double").alias("mean_score"))
+    return measures.mean_score(Corpus(spark, data_dir).labelled_rows)
 
 
 def sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = Corpus(spark, data_dir).labelled_rows
-    return rows.agg(*[F.count_if(F.col("sentiment") == s).alias(s) for s in SENTIMENTS])
+    return measures.totals(Corpus(spark, data_dir).labelled_rows)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = Corpus(spark, data_dir).labelled_rows.select(*LABEL_TASKS)
-    long = rows.unpivot([], LABEL_TASKS, "task", "label")
-    return (long.where(F.col("label").isNotNull())
-            .groupBy("task", "label").agg(F.count(F.lit(1)).alias("posts")))
-
-
-def _timeline(rows: DataFrame, label: str) -> DataFrame:
-    rows = rows.where(F.col("post_time").isNotNull() & F.col(label).isNotNull())
-    # Both grains from one scan: each row is emitted once per grain.
-    grains = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"),
-                                          F.date_trunc(g, "post_time").alias("bucket"))
-                                 for g in GRAINS]))
-    per_grain = rows.select(grains.alias("g"), label)
-    return (per_grain.groupBy(F.col("g.grain").alias("grain"), F.col("g.bucket").alias("bucket"),
-                              label)
-            .agg(F.count(F.lit(1)).alias("posts")))
+    return measures.distribution(Corpus(spark, data_dir).labelled_rows)
 
 
 def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _timeline(Corpus(spark, data_dir).labelled_rows, "sentiment")
+    return measures.timeline(Corpus(spark, data_dir).labelled_rows, "sentiment")
 
 
 def emotion_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _timeline(Corpus(spark, data_dir).labelled_rows, "emotion")
+    return measures.timeline(Corpus(spark, data_dir).labelled_rows, "emotion")
 
 
 def sentiment_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,104 +66,48 @@ def sentiment_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("tag", "sentiment").agg(F.count(F.lit(1)).alias("posts")))
 
 
-def dominant_sentiment(labelled: DataFrame) -> DataFrame:
-    """Most frequent sentiment per user; ties to the alphabetically first."""
-    rows = labelled.where(F.col("user_id").isNotNull() & F.col("sentiment").isNotNull())
-    counts = rows.groupBy("user_id", "sentiment").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("user_id").agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("sentiment"))).alias("b"),
-        F.sum("n").alias("posts"))
-    return best.select("user_id", F.col("b.sentiment").alias("sentiment"), "posts")
-
-
 def user_dominant_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dominant_sentiment(Corpus(spark, data_dir).labelled_rows)
+    return measures.dominant_sentiment(Corpus(spark, data_dir).labelled_rows)
 
 
 def user_stats_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
-    joined = dominant_sentiment(c.labelled_rows).select("user_id", "sentiment").join(c.users, "user_id")
-    return joined.groupBy("sentiment").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.avg("followers_count").alias("avg_followers"),
-        F.avg("following_count").alias("avg_following"),
-        F.avg("tweet_count").alias("avg_tweet_count"),
-        F.avg("listed_count").alias("avg_listed"),
-    )
-
-
-def _ranked(df: DataFrame, order, k: int) -> DataFrame:
-    """Top ``k`` rows under a total order, with rank 1..k.
-
-    The limit is planned as a per-partition top-k merged on one task, so
-    only k rows per partition travel; the rank window then sees k rows.
-    """
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return measures.stats_by_sentiment(c.labelled_rows, c.users)
 
 
 def top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     c = Corpus(spark, data_dir)
-    candidates = star.authors_of(c.users, c.flat_posts)
-    ranked = _ranked(candidates, [F.col("followers_count").desc_nulls_last(),
-                                  F.col("user_id").asc()], k)
-    return ranked.select("rank", "user_id", "username", "name", "followers_count",
-                         "following_count", "tweet_count", "listed_count")
+    return measures.most_followed(c.users, c.flat_posts, k)
 
 
 def top_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     posts = Corpus(spark, data_dir).flat_posts
-    ranked = _ranked(star.post_facts(posts), [F.col("likes").desc(), F.col("retweets").desc(),
-                                              F.col("tweet_id").asc()], k)
-    with_text = ranked.join(star.texts_of(posts, ranked, k), "tweet_id", "left")
-    return with_text.select("rank", "tweet_id", "author", F.col("likes").alias("like_count"),
-                            F.col("retweets").alias("retweet_count"), "text").orderBy("rank")
+    return measures.most_liked(posts, posts, k)
 
 
 def top_hashtags(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    tags = Corpus(spark, data_dir).flat_hashtags.where(F.col("tag") != "")
-    counts = tags.groupBy("tag").agg(F.count_distinct("tweet_id").alias("posts"))
-    ranked = _ranked(counts, [F.col("posts").desc(), F.col("tag").asc()], k)
-    return ranked.select("rank", "tag", "posts")
+    return measures.most_shared(Corpus(spark, data_dir).flat_hashtags.where(F.col("tag") != ""), "tag", k)
 
 
 def top_urls(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    urls = Corpus(spark, data_dir).flat_urls
-    counts = urls.groupBy("display_url").agg(F.count_distinct("tweet_id").alias("posts"))
-    ranked = _ranked(counts, [F.col("posts").desc(), F.col("display_url").asc()], k)
-    return ranked.select("rank", "display_url", "posts")
+    return measures.most_shared(Corpus(spark, data_dir).flat_urls, "display_url", k)
 
 
 def mention_graph_edges(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     c = Corpus(spark, data_dir)
-    edges = graph.weighted_mention_edges(c.flat_posts, c.flat_split_mentions)
-    top = edges.orderBy(F.col("likes").desc(), F.col("author").asc(),
-                        F.col("mentioned").asc()).limit(k)
-    return top.select("author", "mentioned", "likes", "posts")
+    return measures.top_mention_edges(c.flat_posts, c.flat_split_mentions, k)
 
 
 def mention_graph_nodes(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return graph.edge_nodes(mention_graph_edges(spark, data_dir, k))
 
 
-def _hierarchy(rows: DataFrame, outer: str, inner: str) -> DataFrame:
-    grouped = rows.rollup(outer, inner).agg(
-        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"))
-    level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2)
-    parts = grouped.select(outer, inner, level.cast("int").alias("level"), "n").where("level < 2")
-    # A rollup of no rows has no total, so the total is counted on its own.
-    total = rows.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(None).cast("string").alias(outer), F.lit(None).cast("string").alias(inner),
-        F.lit(2).alias("level"), "n")
-    return parts.unionByName(total)
-
-
 def annotation_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _hierarchy(Corpus(spark, data_dir).api_annotations, "type", "annotation")
+    return measures.hierarchy(Corpus(spark, data_dir).api_annotations, "type", "annotation")
 
 
 def context_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _hierarchy(Corpus(spark, data_dir).api_context_annotations, "domain", "entity")
+    return measures.hierarchy(Corpus(spark, data_dir).api_context_annotations, "domain", "entity")
 
 
 def run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +119,8 @@ def run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     c = Corpus(spark, data_dir)
     known = runs.keyword_runs_of(c.keyword_runs)
-    named = F.array(*(F.struct(F.lit(r.stream).alias("stream"), F.lit(r.keyword).alias("keyword")) for r in known))
+    named = F.array(*(F.struct(F.lit(r.stream).alias("stream"), F.lit(r.keyword).alias("keyword")) for r in known)
+                    ).cast("array<struct<stream:string,keyword:string>>")
     held = F.transform(F.filter(named, lambda r: F.instr("text", r["keyword"]) > 0), lambda r: r["stream"])
     rows = c.landing.export_rows.select("status_id", "user_id", F.explode(held).alias("stream"))
     streams = spark.createDataFrame([(r.stream,) for r in known], "stream string").distinct()

@@ -79,6 +79,11 @@ class TableSet:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def current(self, table: str) -> DataFrame:
+        """The table with what other jobs, or another table set over the same location, wrote."""
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.table(table)
+
     def load(self, table: str, rows: DataFrame, runs: Sequence[Run],
              mode: str = "overwrite") -> dict[Run, int]:
         """Write ``rows`` (carrying the run columns) into the runs' partitions.
@@ -139,16 +144,14 @@ class TableSet:
                         F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows")))
 
 
-def scan_clean(zone: TableSet, table: str, runs: Sequence[Run] | None = None) -> DataFrame:
+def scan_clean(zone, table: str, runs: Sequence[Run] | None = None) -> DataFrame:
     """A stored table's declared columns plus the run columns, optionally
     only the given runs (a partition filter, so other runs are not read).
 
-    The table is refreshed first, so data written by another job (or
-    another table set over the same location) is seen.
+    ``zone`` is a ``TableSet`` or anything else with ``tables`` and ``current``.
     """
-    zone.spark.catalog.refreshTable(zone.name(table))
-    df = zone.table(table)
-    if runs:
+    df = zone.current(table)
+    if runs is not None:
         cond = F.lit(False)
         for s, q in runs:
             cond = cond | ((F.col("source") == s) & (F.col("search_query") == q))

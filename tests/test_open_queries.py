@@ -4,7 +4,7 @@ of what they promise."""
 from pyspark.sql import functions as F
 
 from postsift.functions.timeparse import parse_created_at
-from postsift.operators import flat
+from postsift.operators import flat, measures
 from postsift.plans import adhoc, clean, data_flows, jobs, reports
 from postsift.plans.corpus import Corpus
 from postsift.schemas import LABEL_SETS
@@ -81,7 +81,7 @@ def test_valid_records_are_stored_unchanged(spark, small_dir, tmp_dir):
 
 def test_hierarchy_of_nothing_has_its_total(spark):
     empty = spark.createDataFrame([], "type string, annotation string")
-    assert [tuple(r) for r in reports._hierarchy(empty, "type", "annotation").collect()] == [(None, None, 2, 0)]
+    assert [tuple(r) for r in measures.hierarchy(empty, "type", "annotation").collect()] == [(None, None, 2, 0)]
 
 
 def test_users_ask_their_own_sql(spark, small_dir):
