@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.operators import runs
+from postsift.operators.aspects import label_aspects
 from postsift.operators.classify import (SETTINGS, LabelModel, label_entities, label_posts,
                                          train_label_model, training_examples)
 from postsift.plans.corpus import Corpus
@@ -73,6 +75,14 @@ def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return others.join(label_entities(model, c.post_texts), "tweet_id").select("tweet_id", *LABEL_SETS)
 
 
+def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each post says about each keyword of the dataset runs that it names."""
+    c = Corpus(spark, data_dir)
+    keywords = sorted({r.keyword for r in runs.keyword_runs_of(c.keyword_runs, source="dataset")})
+    posts = c.tagged_text_rows().select(F.col("status_id").alias("tweet_id"), "text")
+    return label_aspects(label_model(c, ["sentiment"]), posts, keywords)
+
+
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task, how often a classifier agrees with the current human label on
     English posts that it was not trained on.
