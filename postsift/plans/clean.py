@@ -108,16 +108,17 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.union_sources(c.flat_posts, c.api_posts)
 
 
-def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_created_at(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """Every distinct raw post time of both landings with its parsed value.
 
-    The observation ``post_times`` counts those that could not be parsed.
+    After an action on the result, ``observation.get["unparsed"]`` is the number
+    of strings that fit neither accepted format.
     """
     land = Landing(spark, data_dir)
     raw = (land.export_rows.select(F.col("created_at").alias("raw"))
            .unionByName(land.api_pages.select(F.explode("payload.data.created_at").alias("raw")))
            .where(F.col("raw").isNotNull()).distinct())
-    return with_post_time(raw, "raw", "parsed_at", Observation("post_times"))
+    return with_post_time(raw, "raw", "parsed_at", observation or Observation("post_times"))
 
 
 def discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:

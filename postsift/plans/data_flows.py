@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.operators import flat, validate
-from postsift.operators.dimension import merge_snapshots
+from postsift.operators.dimension import UserDimension
 from postsift.plans.corpus import Corpus
 from postsift.plans.jobs import POST_OUTPUT
 from postsift.plans.labelling import label_model
@@ -73,19 +73,14 @@ def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_CUTOFF = "2019-05-01 00:00:00"
 
 
-def merge_user_snapshots(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
-    """Build the user dimension from earlier landings, then upsert the rest.
-
-    The merged dimension is a new copy, so a stop while it is written loses nothing.
-    """
-    c = Corpus(spark, data_dir)
-    rows = c.flat_stream_rows
-    before = rows.where(F.col("emitted_at") < F.lit(cutoff).cast("timestamp"))
-    after = rows.where(F.col("emitted_at") >= F.lit(cutoff).cast("timestamp"))
-    users = stored(flat.users_across_runs(before, fill_description=False), "users")
-    snapshots = flat.user_snapshots(after).where(
-        F.col("user_id").isNotNull() & F.col("tweet_count").isNotNull())
-    return stored(merge_snapshots(users, snapshots), "users").fillna("", ["description"])
+def merge_user_snapshots(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF,
+                         dimension_dir: str | None = None) -> DataFrame:
+    """Build the stored user dimension from earlier landings, then upsert the rest in place."""
+    rows = Corpus(spark, data_dir).flat_stream_rows
+    users = UserDimension(spark, dimension_dir or scratch_dir(spark, "users"))
+    for landed in (F.col("emitted_at") < F.lit(cutoff).cast("timestamp"), F.col("emitted_at") >= F.lit(cutoff).cast("timestamp")):
+        users.merge(flat.user_snapshots(rows.where(landed)))
+    return users.read().drop("part").fillna("", ["description"])
 
 
 def streaming_dedup_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +102,16 @@ def streaming_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("hourly_post_volume").select("hour", "posts")
 
 
+def hourly_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and their sentiment by hour of post time, after the landing table has streamed past a saved model."""
+    c = Corpus(spark, data_dir)
+    work = scratch_dir(spark, "hourly-sentiment")
+    model = label_model(c, ["sentiment"])
+    ls.start_hourly_sentiment(ls.read_landing_stream(spark, c.landing.path("export_rows")), model, f"{work}/log",
+                              f"{work}/checkpoint", view="hourly_sentiment").awaitTermination()
+    return spark.table("hourly_sentiment")
+
+
 def streaming_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
     work = scratch_dir(spark, "hashtags")

@@ -84,16 +84,18 @@ def normalize_api_pages(spark: SparkSession, data_dir: str, zone_dir: str | None
 
 # -- loading -----------------------------------------------------------------
 
-def labelled_posts(posts: DataFrame, model: LabelModel, observation: Observation | None = None) -> DataFrame:
-    """Warehouse post rows: parsed time, four labels (null iff text is null).
+def labelled_posts(posts: DataFrame, model: LabelModel | None, observation: Observation | None = None) -> DataFrame:
+    """Warehouse post rows: parsed time, four labels (null iff text is null, or all without a model).
 
     Entities come from phrases, which are scored once for each text and joined
     back by the text's digest.
     """
-    rows = posts.withColumns({"created_raw": F.col("created_at"), "text_digest": F.sha2("text", 256)})
-    entities = label_entities(model, rows.where("text IS NOT NULL").select("text_digest", "text"), key="text_digest")
-    out = model.transform(rows, tasks=[t for t in LABEL_SETS if t != "entity"])
-    out = out.join(entities, "text_digest", "left").drop("text_digest")
+    out = posts.withColumn("created_raw", F.col("created_at"))
+    if model is not None:
+        out = out.withColumn("text_digest", F.sha2("text", 256))
+        texts = out.where("text IS NOT NULL").select("text_digest", "text")
+        out = model.transform(out, tasks=[t for t in LABEL_SETS if t != "entity"]).join(
+            label_entities(model, texts, key="text_digest"), "text_digest", "left").drop("text_digest")
     out = out.withColumn("created_at", parse_created_at("created_raw"))
     if observation is not None:
         out = out.observe(observation,
@@ -108,7 +110,7 @@ def _as_run(df: DataFrame, run: Run) -> DataFrame:
         "search_query", F.lit(run[1]))
 
 
-def load_flat_run(wh: TableSet, corpus: Corpus, run: Run, model: LabelModel,
+def load_flat_run(wh: TableSet, corpus: Corpus, run: Run, model: LabelModel | None,
                   mode: str = "overwrite") -> dict[str, dict[Run, int]]:
     """Label one flat run's posts and load them with authors and children.
 
@@ -145,22 +147,26 @@ def load_export_run(spark: SparkSession, data_dir: str, run: Run = ("dataset", "
     return read_run_posts(wh, run)
 
 
-def load_api_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
-                 model: LabelModel | None = None) -> DataFrame:
+def load_nested_run(wh: TableSet, corpus: Corpus, model: LabelModel | None) -> Run:
     """Label the API run's posts in its languages and load all seven tables."""
-    c = Corpus(spark, data_dir)
-    wh = warehouse(spark, warehouse_dir or scratch_dir(spark, "warehouse"))
-    run = (c.api_run.source, c.api_run.search_query)
-    model = model or label_model(c)
+    run = (corpus.api_run.source, corpus.api_run.search_query)
     obs = Observation("parse_api")
-    wh.load("tweets", labelled_posts(c.api_posts_in_languages, model, obs), [run])
+    wh.load("tweets", labelled_posts(corpus.api_posts_in_languages, model, obs), [run])
     log.info("api run: %s", obs.get)
-    for table, rows in (("users", c.api_users), ("mentions", c.api_mentions),
-                        ("annotations", c.api_annotations),
-                        ("context_annotations", c.api_context_annotations),
-                        ("urls", c.api_urls), ("hashtags", c.api_hashtags)):
+    for table, rows in (("users", corpus.api_users), ("mentions", corpus.api_mentions),
+                        ("annotations", corpus.api_annotations),
+                        ("context_annotations", corpus.api_context_annotations),
+                        ("urls", corpus.api_urls), ("hashtags", corpus.api_hashtags)):
         wh.load(table, rows, [run])
-    return read_run_posts(wh, run)
+    return run
+
+
+def load_api_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
+                 model: LabelModel | None = None) -> DataFrame:
+    """Load the API run; returns its loaded warehouse post rows."""
+    c = Corpus(spark, data_dir)
+    wh = warehouse(spark, warehouse_dir or scratch_dir(spark, "warehouse"))
+    return read_run_posts(wh, load_nested_run(wh, c, model or label_model(c)))
 
 
 def load_keyword_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,

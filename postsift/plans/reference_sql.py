@@ -41,7 +41,7 @@ def reference_sql(name: str) -> str:
                       ("API_CONTEXT", "api_clean_context_annotations"),
                       ("FLAT_POSTS", "flat_clean_posts"), ("FLAT_MENTIONS", "flat_clean_mentions"),
                       ("FLAT_URLS", "flat_clean_urls"), ("FLAT_HASHTAGS", "flat_clean_hashtags"),
-                      ("API_POSTS", "api_clean_posts"), ("FLAT_USERS", "flat_clean_users"),
+                      ("API_RUN_POSTS", "filter_language"), ("API_POSTS", "api_clean_posts"), ("FLAT_USERS", "flat_clean_users"),
                       ("API_USERS", "api_clean_users"), ("API_MENTIONS", "api_clean_mentions"),
                       ("API_URLS", "api_clean_urls"), ("API_HASHTAGS", "api_clean_hashtags")):
         if "{{%s}}" % key in text:

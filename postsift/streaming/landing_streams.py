@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postsift.functions.timeparse import parse_created_at
+from postsift.operators.classify import LabelModel
+from postsift.schemas import SENTIMENTS
 from postsift.sources.landing import stream_path
 from postsift.sources.sync import BATCH_BYTES
+from postsift.streaming.slices import SliceLog
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -62,22 +65,36 @@ def _start(updates: DataFrame, write: Callable[[DataFrame, int], None], checkpoi
     return writer.start()
 
 
+def _start_log(updates: DataFrame, log: SliceLog, result: Callable[[DataFrame], DataFrame], checkpoint: str,
+               available_now: bool, view: str | None) -> StreamingQuery:
+    """Log what each batch changes. The view ``view`` shows the result, from before the first batch on."""
+    def show() -> None:
+        if view:
+            result(log.read()).createOrReplaceTempView(view)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        show()
+    show()
+    return _start(updates, write, checkpoint, available_now)
+
+
+def _largest(log: DataFrame, keys: list[str], value: str) -> DataFrame:
+    others = [c for c in log.columns if c not in keys and c != value]
+    return log.groupBy(*keys).agg(F.max(value).alias(value), *[F.min(c).alias(c) for c in others])
+
+
 def _start_counts(counts: DataFrame, key: str, log_path: str, checkpoint: str,
                   available_now: bool, view: str | None) -> StreamingQuery:
-    """Log the counts that each batch changes; ``view`` then shows the new result."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_slice(batch, batch_id, log_path)
-        if view:
-            current_counts(counts.sparkSession, log_path, [key], "posts").createOrReplaceTempView(view)
-    return _start(counts, write, checkpoint, available_now)
+    def result(log: DataFrame) -> DataFrame:
+        return _largest(log, [key], "posts")
+    log = SliceLog(counts.sparkSession, log_path, counts.schema, result)
+    return _start_log(counts, log, result, checkpoint, available_now, view)
 
 
 def current_counts(spark: SparkSession, log_path: str, keys: list[str], value: str) -> DataFrame:
     """The result table: per key, its latest (largest) logged value."""
-    log = spark.read.parquet(log_path)
-    others = [c for c in log.columns if c not in keys and c not in (value, "batch_id")]
-    return log.groupBy(*keys).agg(F.max(value).alias(value),
-                                  *[F.min(c).alias(c) for c in others])
+    return _largest(SliceLog(spark, log_path).read(), keys, value)
 
 
 # -- distinct records ------------------------------------------------------------
@@ -134,6 +151,34 @@ def start_hourly_volume(stream: DataFrame, log_path: str, checkpoint: str,
     return _start_counts(hourly_posts(stream), "hour", log_path, checkpoint, available_now, view)
 
 
+# -- hourly sentiment --------------------------------------------------------------
+
+def first_texts(labelled: DataFrame) -> DataFrame:
+    """Each post's label in each hour of post time: that of its text landed first, ties to the smallest text."""
+    rows = labelled.withColumn("hour", F.date_trunc("hour", parse_created_at("created_at"))).where(
+        F.col("hour").isNotNull() & F.col("text").isNotNull())
+    return rows.groupBy("status_id", "hour").agg(F.min(F.struct("emitted_at", "text", "sentiment")).alias("first"))
+
+
+def _earliest(log: DataFrame) -> DataFrame:
+    return log.groupBy("status_id", "hour").agg(F.min("first").alias("first"))
+
+
+def sentiment_by_hour(log: DataFrame) -> DataFrame:
+    """Posts and labels by hour. A post whose earlier text landed late has left its former label."""
+    return _earliest(log).groupBy("hour").agg(F.count(F.lit(1)).alias("posts"), *(
+        F.count_if(F.col("first.sentiment") == s).alias(s) for s in SENTIMENTS))
+
+
+def start_hourly_sentiment(stream: DataFrame, model: LabelModel, log_path: str, checkpoint: str,
+                           available_now: bool = True, view: str | None = None) -> StreamingQuery:
+    """Count posts by hour and sentiment, labelled by a saved ``model``; ``view`` shows the result at any time."""
+    texts = stream.select("status_id", "created_at", "emitted_at", "text")
+    first = first_texts(model.transform(texts, tasks=["sentiment"]))
+    log = SliceLog(stream.sparkSession, log_path, first.schema, _earliest)
+    return _start_log(first, log, sentiment_by_hour, checkpoint, available_now, view)
+
+
 # -- hashtag counts ----------------------------------------------------------------
 
 def tag_posts(stream: DataFrame) -> DataFrame:

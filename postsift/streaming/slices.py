@@ -19,9 +19,10 @@ class SliceLog:
     row is there once. Each full run of ``every`` batches is also written as one
     folder, reduced by ``fold``; readers take that one instead. So a read opens
     few folders however long the stream has run. Replaced folders stay on disk.
+    Without ``schema``, it is that of the files, and at least one batch must exist.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str,
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str | None = None,
                  fold: Callable[[DataFrame], DataFrame] = lambda rows: rows, every: int = MERGE_EVERY):
         self.spark, self.path, self.schema = spark, path, schema
         self.fold, self.every = fold, every
@@ -38,9 +39,10 @@ class SliceLog:
         return [(int(p.rsplit("=", 1)[1]), p) for p in done]
 
     def _open(self, parts: list[str]) -> DataFrame:
-        if not parts:
+        if not parts and self.schema:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*parts)
 
     def read(self) -> DataFrame:
         """All rows so far. A row that ``fold`` would reduce may still be there in several versions."""

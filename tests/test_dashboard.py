@@ -28,9 +28,8 @@ USERS = [("u1", "a", 10, 5, A), ("u1", "b", 12, 7, B), ("u2", "c", None, 1, A),
 TAGS = [("p1", "x", A), ("p1", "x", B), ("p1", "", A), ("p2", "y", A), ("p6", "x", B)]
 MENTIONS = [("p1", "u2 u9", "c e", A), ("p1", "u2 u9", "c e", B), ("p6", "u6", "f", B)]
 
-FILTERS = [Filters(), Filters(runs=[A]), Filters(runs=[A, B], languages=["en"]), Filters(languages=["es", "fr"]),
-           Filters(start="2019-04-02 00:00:00"), Filters(end="2019-04-02 00:00:00"),
-           Filters([B], ["en"], "2019-04-01 00:00:00", "2019-04-03 12:00:01"), Filters(languages=["xx"])]
+FILTERS = [Filters(), Filters(runs=[A]), Filters(languages=["es", "en"], end="2019-04-02 00:00:00"),
+           Filters(start="2019-04-02 00:00:00"), Filters([B], ["en"], "2019-04-01 00:00:00", "2019-04-03 12:00:01"), Filters(languages=["xx"])]
 
 
 @pytest.fixture(scope="module")

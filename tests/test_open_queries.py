@@ -1,13 +1,15 @@
 """Queries without an exact statement, checked against brute-force versions
 of what they promise."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from postsift.functions.timeparse import parse_created_at
 from postsift.operators import flat, measures
 from postsift.plans import adhoc, clean, data_flows, jobs, reports
 from postsift.plans.corpus import Corpus
-from postsift.schemas import LABEL_SETS
+from postsift.operators.dimension import UserDimension
+from postsift.schemas import LABEL_SETS, USER_COLUMNS, ddl
 
 
 def test_one_child_per_post_picks_a_real_row_per_key(spark, small_dir):
@@ -86,3 +88,28 @@ def test_hierarchy_of_nothing_has_its_total(spark):
 
 def test_users_ask_their_own_sql(spark, small_dir):
     assert adhoc.sql_over_star(spark, small_dir, "SELECT count(*) AS n FROM users").first().n > 0
+
+
+def test_unparsed_times_are_counted(spark, small_dir):
+    seen = Observation()
+    rows = clean.parse_created_at(spark, small_dir, seen).collect()
+    assert seen.get["unparsed"] == sum(r.parsed_at is None for r in rows) > 0
+
+
+def test_merge_replaces_only_touched_parts(spark, tmp_dir):
+    users = UserDimension(spark, f"{tmp_dir}/users", parts=8)
+    rows = [(str(i), f"n{i}", None, None, 1, 1, 5, 1) for i in range(40)]
+    shape = ddl(USER_COLUMNS)
+    users.merge(spark.createDataFrame(rows, shape))
+    files = set(users.read().inputFiles())
+    new = [("3", "new", None, None, 1, 1, 6, 1), ("3", "old", None, None, 1, 1, 4, 1), (None, "x", None, None, 1, 1, 1, 1)]
+    for _ in range(2):
+        users.merge(spark.createDataFrame(new, shape))
+        assert {r.user_id: r.name for r in users.read().collect()} == {r[0]: r[1] for r in rows} | {"3": "new"}
+        assert len(files - set(users.read().inputFiles())) == 1
+
+
+def test_run_overlap_without_keyword_runs(spark, small_dir, tmp_dir):
+    spark.read.parquet(f"{small_dir}/export_rows.parquet").limit(5).write.parquet(f"{tmp_dir}/export_rows.parquet")
+    spark.read.parquet(f"{small_dir}/keyword_runs.parquet").where("keyword IS NULL").write.parquet(f"{tmp_dir}/keyword_runs.parquet")
+    assert reports.run_overlap(spark, tmp_dir).count() == 0

@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from postsift.plans import labelling
+from postsift.plans.corpus import Corpus
 from postsift.sources import sync
 from postsift.streaming import landing_streams as ls
+from postsift.streaming.slices import SliceLog
 from tests.helpers import bag
 
 
@@ -87,3 +90,34 @@ def test_hourly_view_shows_every_batch(spark, small_dir, tmp_dir):
                                view="posts_by_hour").awaitTermination()
         totals.append(spark.sql("SELECT sum(posts) FROM posts_by_hour").first()[0])
     assert 0 < totals[0] < totals[1]
+
+
+def test_view_is_there_after_a_restart_without_new_data(spark, small_dir, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    spark.read.parquet(f"{small_dir}/export_rows.parquet").coalesce(1).write.parquet(landing)
+    for _ in range(2):
+        spark.catalog.dropTempView("restarted_hours")
+        ls.start_hourly_volume(ls.read_landing_stream(spark, landing), f"{tmp_dir}/hours", f"{tmp_dir}/ck",
+                               view="restarted_hours").awaitTermination()
+        assert spark.table("restarted_hours").count() > 0
+
+
+def test_old_batches_are_merged_and_replays_change_nothing(spark, tmp_dir):
+    log = SliceLog(spark, f"{tmp_dir}/log", "k long, n long", lambda rows: rows.groupBy("k").agg(F.max("n").alias("n")), every=3)
+    assert log.read().count() == 0
+    for i in (0, 1, 1, 2, 2, 3):
+        log.write(spark.createDataFrame([(0, i), (i, i)], "k long, n long"), i)
+    assert bag(log.read().collect()) == bag([(0, 2), (1, 1), (2, 2), (0, 3), (3, 3)])
+
+
+def test_hourly_sentiment_takes_back_labels_of_later_texts(spark, small_dir, tmp_dir):
+    model = labelling.label_model(Corpus(spark, small_dir), ["sentiment"])
+    rows = spark.read.parquet(f"{small_dir}/export_rows.parquet")
+    early, late = land_in_parts(spark, f"{small_dir}/export_rows.parquet", tmp_dir, 2)
+    want = ls.sentiment_by_hour(ls.first_texts(model.transform(rows, tasks=["sentiment"])))
+    for name, parts in (("once", [rows]), ("late-first", [late, early])):
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(f"{tmp_dir}/{name}")
+            ls.start_hourly_sentiment(ls.read_landing_stream(spark, f"{tmp_dir}/{name}"), model, f"{tmp_dir}/{name}-log",
+                                      f"{tmp_dir}/{name}-ck", view="hours").awaitTermination()
+        assert bag(spark.table("hours").collect()) == bag(want.collect())
