@@ -88,10 +88,8 @@ def sampled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     ``exact`` says whether the decoded sample equals the document's text.
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = table(spark, data_dir, "documents").select(F.struct("doc_id", "text").alias("doc"), "text")
-    samples = segment.with_decoded(segment.sampled_pieces(docs, "doc", "text", model, 2, "doc.doc_id"), "ids", model, "decoded")
-    exact = F.col("decoded") == F.coalesce("id.text", F.lit(""))
-    return samples.select("id.doc_id", *segment.OUT, exact.alias("exact"))
+    return segment.sampled_pieces(table(spark, data_dir, "documents"), "doc_id", "text", model, 2, decode=True
+                                  ).withColumnRenamed("id", "doc_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

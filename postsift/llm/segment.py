@@ -29,6 +29,7 @@ from postsift.llm.texts import Block, blocks, mixed, prefix_sums, span_hashes
 SPACE = 32
 SLOT_BITS = 19
 RARE = -60.0  # log-probability
+BLOCK_BYTES = 1 << 19  # a block's lattices take some 250 bytes for each byte of text
 
 
 class Vocabulary:
@@ -73,9 +74,12 @@ class Vocabulary:
             open_ = open_[~hit]
         return out
 
-    def decode(self, ids) -> str:
-        """The text that was cut into ``ids``."""
-        return b"".join(self.pieces[int(i)] for i in ids)[1:].decode("utf-8", "replace")
+    def joined(self, ids: list[int]) -> bytes:
+        """The bytes that were cut into ``ids``, without the space before them."""
+        return b"".join(map(self.pieces.__getitem__, ids))[1:]
+
+    def decode(self, ids: list[int]) -> str:
+        return self.joined(ids).decode("utf-8", "replace")
 
 
 def _slot(hashes: np.ndarray, shift: int) -> np.ndarray:
@@ -293,19 +297,26 @@ OUT = {"sample": "int", "ids": "array<int>", "log_prob": "double", "log_inclusio
 
 
 def sampled_pieces(docs: DataFrame, id_col: str, text_col: str, model_file: str, k: int = 2,
-                   seed_col: str | None = None) -> DataFrame:
+                   seed_col: str | None = None, decode: bool = False) -> DataFrame:
     """(id, sample, ids, log_prob, log_inclusion): up to ``k`` different tokenizations of every text.
 
+    With ``decode``, each sample is decoded at once, where the text still is; the
+    column ``exact`` says whether that gave the text back.
     ``with_decoded`` gives the text back exactly. Null texts count as
     empty and have one tokenization. Rows with equal ids and texts get equal
     samples; a null id is a key like any other. ``seed_col`` replaces the id as
     the source of the noise.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
+    out = OUT | ({"exact": "boolean"} if decode else {})
+
+    def given_back(block: Block, at: np.ndarray, ids: list[np.ndarray]) -> list[bool]:
+        return [vocabulary.value.joined(own.tolist()) == block.data[block.bounds[i]:block.bounds[i + 1]].tobytes()
+                for i, own in zip(at.tolist(), ids)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(2)):
+            for block in blocks(batch.column(2), BLOCK_BYTES):
                 rows = len(block.bounds) - 1
                 keys = batch.column(1).slice(block.first, rows).to_numpy(zero_copy_only=False)
                 found = sample(Lattice(vocabulary.value, block), keys, k)
@@ -316,13 +327,14 @@ def sampled_pieces(docs: DataFrame, id_col: str, text_col: str, model_file: str,
                     batch.column(0).slice(block.first, rows).take(pa.array(at)),
                     pa.array([i + 1 for samples in found for i in range(len(samples))], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate([s[0] for s in flat]))),
-                    pa.array([s[1] for s in flat]), pa.array([s[2] for s in flat])],
-                    names=["id", *OUT])
+                    pa.array([s[1] for s in flat]), pa.array([s[2] for s in flat]),
+                    *([pa.array(given_back(block, at, [s[0] for s in flat]))] if decode else [])],
+                    names=["id", *out])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(seed_col or id_col).alias("key"),
                        F.col(text_col).alias("text")).mapInArrow(
-        run, ", ".join(f"{name} {kind}" for name, kind in {"id": id_type, **OUT}.items()))
+        run, ", ".join(f"{name} {kind}" for name, kind in {"id": id_type, **out}.items()))
 
 
 def with_decoded(rows: DataFrame, ids_col: str, model_file: str, name: str) -> DataFrame:
