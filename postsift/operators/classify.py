@@ -254,32 +254,26 @@ def _ship_by_value(factory: ModelFactory) -> None:
 
 
 def _model_udf(factory: ModelFactory, with_score: bool):
-    """Iterator Pandas UDF: the model loads once per worker, then labels batches."""
+    """Iterator Pandas UDF: the model loads once per worker and labels each distinct text of a batch once."""
     _ship_by_value(factory)
     key = uuid.uuid4().hex
 
+    def outputs(texts: pd.Series) -> tuple[list, list[int]]:
+        """The model's outputs, and which of them each text has (-1: null)."""
+        codes, distinct = pd.factorize(texts)
+        return list(_loaded(key, factory)(list(distinct))) if len(distinct) else [], codes.tolist()
+
     def labels_only(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        fn = _loaded(key, factory)
         for texts in batches:
-            present = texts.notna().to_numpy()
-            out = pd.Series([None] * len(texts), dtype=object)
-            values = texts[present].tolist()
-            if values:
-                out[present] = list(fn(values))
-            yield out
+            found, codes = outputs(texts)
+            yield pd.Series([found[i] if i >= 0 else None for i in codes], dtype=object)
 
     def with_scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        fn = _loaded(key, factory)
         for texts in batches:
-            present = texts.notna().to_numpy()
-            labels = pd.Series([None] * len(texts), dtype=object)
-            scores = pd.Series([float("nan")] * len(texts), dtype="float64")
-            values = texts[present].tolist()
-            if values:
-                outputs = fn(values)
-                labels[present] = [o[0] for o in outputs]
-                scores[present] = [float(o[1]) for o in outputs]
-            yield pd.DataFrame({"label": labels, "score": scores})
+            found, codes = outputs(texts)
+            yield pd.DataFrame({
+                "label": pd.Series([found[i][0] if i >= 0 else None for i in codes], dtype=object),
+                "score": pd.Series([float(found[i][1]) if i >= 0 else float("nan") for i in codes], dtype="float64")})
 
     if with_score:
         return F.pandas_udf(with_scores, "struct<label:string,score:double>")
@@ -287,22 +281,15 @@ def _model_udf(factory: ModelFactory, with_score: bool):
 
 
 def classify_with(df: DataFrame, models: Mapping[str, ModelFactory], text_col: str = "text",
-                  with_score: bool = False, distinct_texts: bool = True) -> DataFrame:
+                  with_score: bool = False) -> DataFrame:
     """Add one column per entry of ``models`` (output column -> factory).
 
-    With ``distinct_texts`` each distinct text is scored once and the
-    labels are joined back, which pays off for costly models on corpora
-    with repeated posts.
+    Texts are scored where they lie and never shuffled. A model should give equal
+    texts equal labels, since copies in different batches are scored apart.
     """
-    if distinct_texts:
-        texts = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-        for name, factory in models.items():
-            texts = texts.withColumn(name, _model_udf(factory, with_score)(F.col(text_col)))
-        return df.join(texts, text_col, "left")
-    out = df
     for name, factory in models.items():
-        out = out.withColumn(name, _model_udf(factory, with_score)(F.col(text_col)))
-    return out
+        df = df.withColumn(name, _model_udf(factory, with_score)(F.col(text_col)))
+    return df
 
 
 def register_model(spark: SparkSession, name: str, factory: ModelFactory) -> None:

@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.operators.keywords import with_keywords
+
 
 @dataclass(frozen=True)
 class Run:
@@ -83,19 +85,17 @@ def keyword_runs_of(keyword_runs: DataFrame, source: str | None = None) -> list[
     return [r for r in runs if source is None or r.source == source]
 
 
+def keyword_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
+    """(keyword, source, search_query): one row for each run."""
+    return spark.createDataFrame([(r.keyword, r.source, r.search_query) for r in runs],
+                                 "keyword string, source string, search_query string").distinct()
+
+
 def tag_keyword_runs(raw: DataFrame, runs: Sequence[Run], text: str = "text") -> DataFrame:
     """Raw rows tagged with every keyword run whose keyword their text contains.
 
-    One scan for all runs: each row carries the literal run list, keeps the
-    runs that match and is exploded once per match. A row matching no keyword
-    is dropped; one matching two runs, also two with one keyword, serves both.
+    One scan serves all runs. A row matching no keyword is dropped; one matching
+    two runs, also two with one keyword, serves both.
     """
-    known = [F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.source).alias("source"),
-                      F.lit(r.search_query).alias("search_query")) for r in runs]
-    if not known:
-        return raw.drop("source", "search_query").withColumns(
-            {"source": F.lit(""), "search_query": F.lit("")}).limit(0)
-    matched = F.filter(F.array(*known), lambda r: F.instr(F.col(text), r["keyword"]) > 0)
-    return (raw.drop("source", "search_query").withColumn("__run", F.explode(matched))
-            .withColumns({"source": F.col("__run.source"), "search_query": F.col("__run.search_query")})
-            .drop("__run"))
+    known = keyword_table(raw.sparkSession, runs)
+    return with_keywords(raw.drop("source", "search_query"), known, text).drop("keyword")

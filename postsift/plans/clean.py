@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.ordering import best_row
-from postsift.functions.text import matching_keywords
 from postsift.functions.timeparse import with_post_time
 from postsift.operators import flat, runs, star
+from postsift.operators.keywords import with_keywords
 from postsift.plans.corpus import Corpus
 from postsift.sources.landing import Landing
 from postsift.sources.schema_catalog import discover_schema as _discover
@@ -129,24 +129,18 @@ def discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts tagged with every dataset keyword their text contains."""
     c = Corpus(spark, data_dir)
-    krs = runs.keyword_runs_of(c.keyword_runs, source="dataset")
-    matched = c.tagged_text_rows().select(
-        F.explode(matching_keywords("text", sorted({r.keyword for r in krs}))).alias("keyword"),
-        F.col("status_id").alias("tweet_id"))
-    named = spark.createDataFrame([(r.keyword, r.search_query) for r in krs],
-                                  "keyword string, search_query string").distinct()
-    return matched.distinct().join(named, "keyword").select("keyword", "search_query", "tweet_id")
+    known = runs.keyword_table(spark, runs.keyword_runs_of(c.keyword_runs, source="dataset")).drop("source")
+    texts = c.tagged_text_rows().select(F.col("status_id").alias("tweet_id"), "text")
+    return with_keywords(texts, known).select("keyword", "search_query", "tweet_id").distinct()
 
 
 def keyword_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts per candidate keyword, zeros included."""
     c = Corpus(spark, data_dir)
-    keywords = sorted({r.keyword for r in runs.keyword_runs_of(c.keyword_runs, source="dataset")})
-    matched = c.tagged_text_rows().select(
-        F.explode(matching_keywords("text", keywords)).alias("keyword"), "status_id")
-    counts = matched.groupBy("keyword").agg(F.count_distinct("status_id").alias("posts"))
-    all_keywords = spark.createDataFrame([(k,) for k in keywords], "keyword string")
-    return (all_keywords.join(counts, "keyword", "left")
+    known = runs.keyword_table(spark, runs.keyword_runs_of(c.keyword_runs, source="dataset")).select("keyword").distinct()
+    counts = with_keywords(c.tagged_text_rows().select("status_id", "text"), known).groupBy("keyword").agg(
+        F.count_distinct("status_id").alias("posts"))
+    return (known.join(counts, "keyword", "left")
             .select("keyword", F.coalesce("posts", F.lit(0).cast("bigint")).alias("posts")))
 
 
@@ -164,7 +158,7 @@ def run_children(spark: SparkSession, data_dir: str, run=DEFAULT_RUN) -> DataFra
 
 def star_join_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
-    return star.attach_authors(c.flat_posts, c.users).select(
+    return star.attach_authors(c.report_rows, c.users).select(
         "tweet_id", "source", "search_query", "user_id", "username", "followers_count")
 
 

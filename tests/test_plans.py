@@ -1,10 +1,15 @@
 """Physical plans: no row-at-a-time Python, no cartesian joins, pruning reaches the scan."""
 
+import random
+import re
+
 import pytest
 
+from postsift.operators import runs
+from postsift.operators.classify import classify_with
+from postsift.operators.keywords import with_keywords
 from postsift.plans import clean, reports
 from postsift.plans.warehouse import warehouse
-from postsift.operators import runs
 
 CHECKED = [
     clean.flat_clean_posts, clean.flat_clean_users, clean.flat_split_mentions, clean.api_clean_posts,
@@ -42,3 +47,31 @@ def test_run_selection_prunes_partitions(spark, small_dir, tmp_dir):
     wh = warehouse(spark, f"{tmp_dir}/wh")
     text = plan_text(runs.select_run(wh.table("tweets"), "dataset", "maelis"))
     assert "PartitionFilters: [isnotnull(source" in text
+
+
+def test_author_join_and_custom_models_shuffle_no_text(spark, small_dir):
+    plan = plan_text(clean.star_join_authors(spark, small_dir))
+    exchanged = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanged
+    for line in plan.splitlines():
+        if "HashAggregate" in line or "Sort [" in line:
+            assert not re.search(r"[ ,(]text#", line)
+    texts = spark.read.parquet(f"{small_dir}/export_rows.parquet").select("text")
+    assert "Exchange" not in plan_text(classify_with(texts, {"size": lambda: lambda found: ["x"] * len(found)}))
+
+
+def test_many_keywords_match_as_one_by_one(spark, small_dir):
+    texts = spark.read.parquet(f"{small_dir}/export_rows.parquet").select("status_id", "text").distinct()
+    rows = [r for r in texts.collect() if r.text]
+    rng = random.Random(5)
+    words = {"", "x", "no such keyword anywhere", "Ironcrest"}
+    while len(words) < 10_000:
+        text = rng.choice(rows).text
+        at = rng.randrange(len(text))
+        words.add(text[at:at + rng.randint(1, 12)] + rng.choice(["", "", "q"]))
+    known = spark.createDataFrame([(w,) for w in words], "keyword string")
+    some = texts.where("status_id LIKE '%7'")
+    found = with_keywords(some, known)
+    assert len(plan_text(found)) < 20_000
+    want = {(r.status_id, w) for r in rows if r.status_id.endswith("7") for w in words if w in r.text}
+    assert {(r.status_id, r.keyword) for r in found.collect()} == want
