@@ -7,8 +7,8 @@ exactly when the text is null; equal texts get equal labels):
   (every word is hashed to one of 2^16 features, so none is left out and
   the model stays a bounded broadcast), trained with
   Spark ML from the human labels in ``post_labels``: complement Naive Bayes (one aggregation pass) for
-  sentiment and emotion, multinomial logistic regression (a few dozen
-  L-BFGS passes) for the many-class topic and entity tasks, where it is
+  sentiment, emotion and entity, multinomial logistic regression (a few dozen
+  L-BFGS passes) for the many-class topic task, where it is
   markedly more accurate on small label sets. Scoring is a map-side
   expression over a fixed-size coefficient matrix, so labelling needs no
   shuffle and no Python worker.
