@@ -10,6 +10,7 @@ from postsift.functions.timeparse import with_post_time
 from postsift.operators import flat, runs, star
 from postsift.operators.keywords import with_keywords
 from postsift.plans.corpus import Corpus
+from postsift.session import stored
 from postsift.sources.landing import Landing
 from postsift.sources.schema_catalog import discover_schema as _discover
 
@@ -144,6 +145,27 @@ def keyword_interest(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("keyword", F.coalesce("posts", F.lit(0).cast("bigint")).alias("posts")))
 
 
+def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hashtag and mentioned handle as a possible keyword.
+
+    ``posts`` contain it; ``new_posts`` of these contain no keyword that is configured yet.
+    """
+    c = Corpus(spark, data_dir)
+    cells = F.array("hashtags", "mentions_screen_name")
+    pieces = c.landing.export_rows.select(F.explode(cells).alias("cell")).select(
+        F.explode(F.split("cell", " ")).alias("keyword"))
+    candidates = stored(pieces.where("keyword != ''").distinct(), "candidates")
+    configured = c.keyword_runs.where("source = 'dataset' AND keyword IS NOT NULL").select("keyword").distinct()
+    texts = c.tagged_text_rows().select("status_id", "text")
+    covered = with_keywords(texts, configured).select("status_id", F.lit(True).alias("covered")).distinct()
+    found = with_keywords(texts, candidates).select("keyword", "status_id").distinct()
+    counts = found.join(covered, "status_id", "left").groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("covered").isNull()).alias("new_posts"))
+    none = F.lit(0).cast("bigint")
+    return candidates.join(counts, "keyword", "left").select(
+        "keyword", F.coalesce("posts", none).alias("posts"), F.coalesce("new_posts", none).alias("new_posts"))
+
+
 def run_authors(spark: SparkSession, data_dir: str, run=DEFAULT_RUN) -> DataFrame:
     c = Corpus(spark, data_dir)
     return star.authors_of(c.users, c.run_posts(*run))

@@ -20,14 +20,15 @@ from postsift.session import checkpoint_root, found_paths, stored
 log = logging.getLogger(__name__)
 
 
-def label_model(corpus: Corpus, tasks=tuple(LABEL_SETS)) -> LabelModel:
-    """Classifiers for the corpus's current human labels, trained only when these change.
+def label_model(corpus: Corpus, tasks=tuple(LABEL_SETS), labels: DataFrame | None = None) -> LabelModel:
+    """Classifiers for ``labels`` (the corpus's current human labels), trained only when these change.
 
     Each task's model is saved in the shared checkpoint folder under a digest of
     the labelled texts and the training settings, where later jobs find it.
     """
     spark = corpus.spark
-    examples = stored(training_examples(corpus.post_texts, corpus.current_labels), "labelled-texts")
+    labels = corpus.current_labels if labels is None else labels
+    examples = stored(training_examples(corpus.post_texts, labels), "labelled-texts")
     row = F.xxhash64(*sorted(examples.columns)).cast("decimal(38,0)")
     digest = hashlib.sha256(f"{examples.agg(F.count(F.lit(1)), F.sum(row)).first()} {SETTINGS}".encode()).hexdigest()
     root, models = f"{checkpoint_root(spark)}/postsift-labels-{digest[:24]}", []
