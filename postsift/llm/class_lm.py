@@ -152,8 +152,11 @@ class Cells(NamedTuple):
 
         return texts.mapInArrow(lambda batches: _counted(batches, keys), "word long, n long")
 
-    def others(self, texts: DataFrame, lookup: Lookup, classes: DataFrame) -> DataFrame:
-        """(word, n): the cells of all other neighbours. None of these is common, so no key of the join is hot."""
+    def others(self, texts: DataFrame, lookup: Lookup, classes: DataFrame, settled: bool = False) -> DataFrame:
+        """(word, n): the cells of all other neighbours. None of these is common, so no key of the join is hot.
+
+        ``settled`` asks for one cell of each bigram of two such words, as ``settled_table`` needs them.
+        """
         shared = texts.sparkSession.sparkContext.broadcast(lookup)
 
         def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,6 +165,8 @@ class Cells(NamedTuple):
                     seq = tokens(block)[0]
                     previous, rare = np.append(END, seq[:-1]), shared.value.find(seq) < 0
                     before = np.append(False, rare[:-1])
+                    if settled:
+                        rare, before = rare & before, np.zeros(len(seq), bool)
                     yield _record(word=np.concatenate([seq[rare], previous[before]]), cell=np.concatenate(
                         [self.of(previous[rare], False), self.of(seq[before], True)]))
 
@@ -172,8 +177,9 @@ class Cells(NamedTuple):
     def moved(self, cells: DataFrame, classes: DataFrame, table: np.ndarray | None) -> DataFrame:
         """``classes`` (word, n, class) after each word moved to its best class by the bigrams of classes ``table``.
 
-        Without a table no word moves. Rows of class -1 hold the new bigram
-        counts: ``word`` is the place in the table.
+        Without a table no word moves, and cells count on whichever side the
+        neighbour stands. Rows of class -1 hold the new bigram counts: ``word`` is
+        the place in the table.
         """
         size, bits = self.size, self.bits
         if table is not None:
@@ -201,8 +207,10 @@ class Cells(NamedTuple):
                 of[at[own_firsts]] = np.add.reduceat(scores, own_firsts - own_firsts[0]).argmax(1)
             of[word == END] = size - 1
             after = key < size
-            found = np.bincount(of[at[after]] * size + key[after], times[after], size * size).astype(np.int64)
-            yield _record(word=np.arange(size * size), n=found, **{"class": np.full(size * size, -1)})
+            found = np.bincount(of[at[after]] * size + key[after], times[after], size * size)
+            if table is None:
+                found += np.bincount((key[~after] - size) * size + of[at[~after]], times[~after], size * size)
+            yield _record(word=np.arange(size * size), n=found.astype(np.int64), **{"class": np.full(size * size, -1)})
             if table is not None:
                 yield _record(word=word, n=n, **{"class": of})
 
@@ -216,6 +224,29 @@ class Cells(NamedTuple):
         table[found["word"].to_numpy(np.int64)] = found["n"]
         return table.reshape(self.size, -1)
 
+    def settled_table(self, texts: DataFrame, lookup: Lookup, classes: DataFrame) -> np.ndarray:
+        """The bigram counts of classes once words no longer move.
+
+        Each bigram makes one cell. If ``lookup`` has both words, the cell is that of a
+        stand-in for all words of the first one's class, so few rows are shuffled.
+        """
+        spark = texts.sparkSession
+        shared = spark.sparkContext.broadcast(lookup)
+
+        def keys(seq: np.ndarray) -> np.ndarray:
+            previous, after = np.append(END, seq[:-1]), shared.value.find(seq)
+            before = np.append(shared.value.find(np.array([END])), after[:-1])
+            both, first, second = (before >= 0) & (after >= 0), (before < 0) & (after >= 0), (before >= 0) & (after < 0)
+            return np.concatenate([self.of(before[both] << self.bits, False, after[both]),
+                                   self.of(previous[first], False, after[first]),
+                                   self.of(seq[second], True, before[second])])
+
+        near = texts.mapInArrow(lambda batches: _counted(batches, keys), "word long, n long").unionByName(
+            self.others(texts, lookup, classes, settled=True))
+        stand_ins = spark.range(self.size).select(
+            F.shiftleft("id", self.bits).alias("word"), F.lit(0).cast("long").alias("n"), F.col("id").alias("class"))
+        return self.table(self.moved(near, classes.unionByName(stand_ins), None))
+
 
 @dataclass
 class ClassModel:
@@ -310,19 +341,17 @@ def train(texts: DataFrame, text_col: str, clustered: int = 1000, classes: int =
 
     lookup, placed = Lookup(names[order], of[order]), counts.withColumn(
         "class", F.when(F.col("word") == END, cells.size - 1).otherwise(0).cast("long"))
-    for turn in range(rounds + 1):
+    for turn in range(rounds):
         near = cells.known(texts, lookup)
         if turn:
             near = near.unionByName(cells.others(texts, lookup, placed))
-        if turn == rounds:
-            table = cells.table(cells.moved(near, placed, None))
-            break
         moved = stored(cells.moved(near, placed, table), "word-classes")
         table, placed = cells.table(moved), moved.where("class >= 0")
         top = _most_frequent(placed.where(F.col("word") != END), frequent).toPandas().sort_values("word")
         at = np.searchsorted(top["word"].to_numpy(np.int64), END)
         lookup = Lookup(*(np.insert(top[c].to_numpy(np.int64), at, x) for c, x in (("word", END), ("class", cells.size - 1))))
 
+    table = cells.settled_table(texts, lookup, placed)
     ends = int(table[:, -1].sum())
     numbers = np.insert(top["n"].to_numpy(np.int64), at, ends)
     words_ = placed.where(F.col("word") != END)
