@@ -30,9 +30,13 @@ def with_keywords(rows: DataFrame, known: DataFrame, text: str = "text") -> Data
     sizes = [r[0] for r in anchored.select(F.length("anchor")).distinct().collect()]
 
     def parts(size: int) -> Column:
-        """Every run of ``size`` characters in the text."""
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.substring(F.col(text), i, F.lit(size)))
+        """Every run of ``size`` characters in the text; shorter ones at its end do no harm."""
+        if not size:
+            return F.array(F.lit(""))
+        return F.transform("characters", lambda c, i: F.concat_ws(
+            "", c, *(F.get("characters", i + k) for k in range(1, size))))
     anchors = F.array_distinct(F.concat(*map(parts, sizes)))
-    met = rows.select("*", F.explode(anchors).alias("anchor")).join(anchored, "anchor")
+    # Reaching a place in a string takes time in proportion to its distance; in an array it doesn't.
+    split = rows.withColumn("characters", F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)))
+    met = split.select(*rows.columns, F.explode(anchors).alias("anchor")).join(anchored, "anchor")
     return met.where(F.instr(F.col(text), F.col("keyword")) > 0).drop("anchor")
