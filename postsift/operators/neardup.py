@@ -18,9 +18,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHINGLE_SPACE = 1 << 24
-
 from postsift.functions.text import normalise_words, word_shingles
+from postsift.session import stored
+
+SHINGLE_SPACE = 1 << 24
 
 
 def shingle_sets(texts: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
@@ -47,31 +48,35 @@ def jaccard(a, b):
 
 def similar_pairs(texts: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5,
                   id_col: str = "id", text_col: str = "text") -> DataFrame:
-    """Pairs (id_a < id_b) with shingle-set Jaccard similarity >= threshold."""
-    sets = shingle_sets(texts, id_col, text_col)
-    distinct_sets = sets.select("set_key", "shingles").dropDuplicates(["set_key"])
+    """Pairs (id_a < id_b) with shingle-set Jaccard similarity >= threshold.
+
+    Stored shingles take many times their file size in memory, so every join asks
+    for a merge join: a broadcast chosen by file size would fill the driver.
+    """
+    sets = stored(shingle_sets(texts, id_col, text_col), "shingle-sets")
+    distinct_sets = stored(sets.groupBy("set_key").agg(F.first("shingles").alias("shingles")), "distinct-sets")
     signed = with_signature(distinct_sets, bands * rows)
-    buckets = signed.select(
+    buckets = stored(signed.select("set_key", "sig").select(
         "set_key",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                  lambda j: F.xxhash64(F.slice(F.col("sig"), j * rows + 1, rows))))
-        .alias("band", "bucket"))
-    a, b = buckets.alias("a"), buckets.alias("b")
+        .alias("band", "bucket")), "minhash-buckets")
+    a, b = buckets.alias("a"), buckets.alias("b").hint("merge")
     candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                          & (F.col("a.set_key") < F.col("b.set_key")))
                   .select(F.col("a.set_key").alias("key_a"), F.col("b.set_key").alias("key_b"))
                   .distinct())
-    shingles_a = distinct_sets.select(F.col("set_key").alias("key_a"), F.col("shingles").alias("sa"))
-    shingles_b = distinct_sets.select(F.col("set_key").alias("key_b"), F.col("shingles").alias("sb"))
+    shingles_a = distinct_sets.select(F.col("set_key").alias("key_a"), F.col("shingles").alias("sa")).hint("merge")
+    shingles_b = distinct_sets.select(F.col("set_key").alias("key_b"), F.col("shingles").alias("sb")).hint("merge")
     verified = (candidates.join(shingles_a, "key_a").join(shingles_b, "key_b")
                 .withColumn("similarity", jaccard(F.col("sa"), F.col("sb")))
                 .where(F.col("similarity") >= threshold)
                 .select("key_a", "key_b", "similarity"))
     members = sets.select("set_key", "id")
-    across = (verified.join(members.select(F.col("set_key").alias("key_a"), F.col("id").alias("x")), "key_a")
-              .join(members.select(F.col("set_key").alias("key_b"), F.col("id").alias("y")), "key_b")
+    across = (verified.join(members.select(F.col("set_key").alias("key_a"), F.col("id").alias("x")).hint("merge"), "key_a")
+              .join(members.select(F.col("set_key").alias("key_b"), F.col("id").alias("y")).hint("merge"), "key_b")
               .select("x", "y", "similarity"))
-    within = (members.alias("m").join(members.alias("n"), "set_key")
+    within = (members.alias("m").join(members.alias("n").hint("merge"), "set_key")
               .where(F.col("m.id") < F.col("n.id"))
               .select(F.col("m.id").alias("x"), F.col("n.id").alias("y"), F.lit(1.0).alias("similarity")))
     pairs = across.unionByName(within)

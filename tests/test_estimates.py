@@ -77,6 +77,13 @@ def test_near_duplicates_match_brute_force(spark):
         assert abs(got[k] - v) < 1e-9
 
 
+def test_near_duplicates_broadcast_nothing(spark, small_dir, capsys):
+    # Shingles look small by the size of their file but not in memory.
+    adhoc.near_duplicate_records(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_query_recall(spark, medium_dir):
     recs = {}
     for r in spark.read.parquet(f"{medium_dir}/search_records.parquet").collect():
