@@ -51,19 +51,22 @@ class BlockList:
 
     def marked(self, rows: DataFrame, key: str, kind: str, name: str) -> DataFrame:
         """``rows`` with a column ``name`` that is true where ``key`` is blocked, else false."""
-        return self._matched(rows, key, self.blocked(kind).withColumnRenamed(KEYS[kind], "blocked_key"), name)
-
-    def naming(self, rows: DataFrame, cell: str, name: str) -> DataFrame:
-        """``rows`` with a column ``name``: whether ``cell``, a list of ids between spaces, holds a blocked user."""
-        ids = rows.select(F.col(cell).alias("blocked_key")).distinct().select(
-            "blocked_key", F.explode(F.split("blocked_key", " ")).alias("user_id"))
-        return self._matched(rows, cell, ids.join(self.blocked("users"), "user_id").select("blocked_key").distinct(), name)
-
-    @staticmethod
-    def _matched(rows: DataFrame, key: str, keys: DataFrame, name: str) -> DataFrame:
+        keys = self.blocked(kind).withColumnRenamed(KEYS[kind], "blocked_key")
         return rows.join(keys, F.col(key) == F.col("blocked_key"), "left").withColumn(
             name, F.col("blocked_key").isNotNull()).drop("blocked_key")
 
+    def naming(self, rows: DataFrame, post: str, cell: str, name: str) -> DataFrame:
+        """``rows`` with a column ``name``: whether ``cell``, a list of ids between spaces, holds a blocked user.
+
+        Rows are matched by their ``post`` too. Many have no mentions or the same
+        popular ones, and by ``cell`` alone all of these would meet in one task.
+        """
+        named = rows.select(F.col(post).alias("blocked_post"), F.col(cell).alias("blocked_key")).select(
+            "*", F.explode(F.split("blocked_key", " ")).alias("user_id"))
+        found = named.join(self.blocked("users"), "user_id").select("blocked_post", "blocked_key").distinct()
+        return rows.join(found, (F.col(post) == F.col("blocked_post")) & (F.col(cell) == F.col("blocked_key")), "left").withColumn(
+            name, F.col("blocked_key").isNotNull()).drop("blocked_post", "blocked_key")
+
     def screened(self, export_rows: DataFrame) -> DataFrame:
         """Landed records without those of blocked posts and users; mention lists that name a blocked user are null.
 
@@ -71,7 +74,7 @@ class BlockList:
         """
         posts = self.marked(export_rows.select("status_id", "user_id"), "user_id", "users", "gone").where("gone")
         own = posts.select("status_id").union(self.blocked("posts")).distinct()
-        rows = self.naming(export_rows.join(own, "status_id", "left_anti"), "mentions_user_id", "blocked_part")
+        rows = self.naming(export_rows.join(own, "status_id", "left_anti"), "status_id", "mentions_user_id", "blocked_part")
         kept = {c: F.when(~F.col("blocked_part"), F.col(c)) for c in ("mentions_user_id", "mentions_screen_name")}
         return rows.withColumns(kept).select(*export_rows.columns, "blocked_part")
 
@@ -82,7 +85,7 @@ def _marked(block: BlockList, table: str, rows: DataFrame) -> DataFrame:
         return block.marked(rows, "user_id", "users", "gone")
     rows = block.marked(rows, "tweet_id", "posts", "gone")
     if table == "mentions":
-        rows = block.naming(rows, "user_id", "named").withColumn("gone", F.col("gone") | F.col("named")).drop("named")
+        rows = block.naming(rows, "tweet_id", "user_id", "named").withColumn("gone", F.col("gone") | F.col("named")).drop("named")
     return rows
 
 

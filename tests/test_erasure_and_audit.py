@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from postsift.operators import runs
 from postsift.plans import audit, erasure, jobs
 from postsift.plans.erasure import BlockList
@@ -38,6 +40,22 @@ def test_erased_people_stay_away(spark, tmp_dir):
     assert landed == {("2", None), ("3", "100"), ("4", None)}
 
 
+def test_posts_without_mentions_are_screened_in_many_tasks(spark, tmp_dir):
+    block = BlockList(spark, f"{tmp_dir}/blocked")
+    block.add("users", spark.createDataFrame([("10",)], "user_id string"))
+    rows = export_rows(spark, [{"status_id": str(i), "user_id": "20"} for i in range(200)])
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        found = block.screened(rows).select("blocked_part", F.spark_partition_id().alias("part")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(found) == 200 and max(Counter(r.part for r in found).values()) < 150
+
+
 def test_audit_finds_exactly_the_planted_faults(spark, tmp_dir):
     wh = warehouse(spark, f"{tmp_dir}/wh")
 
