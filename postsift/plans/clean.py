@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postsift.functions.ordering import best_row
 from postsift.functions.timeparse import with_post_time
 from postsift.operators import flat, runs, star
-from postsift.operators.keywords import with_keywords
+from postsift.operators.keywords import keywords_by_key, with_keywords
 from postsift.plans.corpus import Corpus
 from postsift.session import stored
 from postsift.sources.landing import Landing
@@ -158,8 +158,8 @@ def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     configured = c.keyword_runs.where("source = 'dataset' AND keyword IS NOT NULL").select("keyword").distinct()
     texts = c.tagged_text_rows().select("status_id", "text")
     covered = with_keywords(texts, configured).select("status_id", F.lit(True).alias("covered")).distinct()
-    found = with_keywords(texts, candidates).select("keyword", "status_id").distinct()
-    counts = found.join(covered, "status_id", "left").groupBy("keyword").agg(
+    found = keywords_by_key(texts, "status_id", candidates)
+    counts = found.join(covered.hint("merge"), "status_id", "left").groupBy("keyword").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(F.col("covered").isNull()).alias("new_posts"))
     none = F.lit(0).cast("bigint")
     return candidates.join(counts, "keyword", "left").select(

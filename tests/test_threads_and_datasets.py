@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from postsift.operators.threads import opening_posts
+from postsift.operators.keywords import keywords_by_key
 from postsift.plans.clean import suggest_keywords
 from postsift.plans.saved_datasets import SavedDatasets
 from postsift.plans.warehouse import clean_zone
@@ -52,3 +53,14 @@ def test_datasets_outlive_their_session_and_build_on_each_other(spark, tmp_dir):
     with pytest.raises(ValueError):
         later.save("posts", "SELECT 1")
     assert not {"ids", "total"} & {t.name for t in spark.catalog.listTables()}
+
+
+def test_keywords_are_found_inside_words(spark):
+    # Made-up texts and keywords of many lengths, also beyond the basic plane and across line breaks.
+    texts = [("1", "abcabc x 🔥🔥b"), ("1", "  yz\nab "), ("2", "aabbccdd"), ("3", ""), ("4", None)]
+    known = ["a", "ab", "abc", "abcab", "abcabc", "abcabcd", "🔥b", "z\na", "bccdd", "B", "yz\nab"]
+    rows = spark.createDataFrame(texts, "id string, text string")
+    keywords = spark.createDataFrame([(k,) for k in known], "keyword string")
+    got = [tuple(r) for r in keywords_by_key(rows, "id", keywords).collect()]
+    assert sorted(got) == sorted({(i, k) for i, text in texts for k in known if k in (text or "")})
+    assert keywords_by_key(rows, "id", keywords.limit(0)).count() == 0
