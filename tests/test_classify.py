@@ -69,6 +69,13 @@ def test_entity_comes_from_the_most_confident_phrase(spark, split):
     assert got == {key: best[key][1] or whole[key] for key, text in posts if text is not None} | {"none": None}
 
 
+def test_phrases_are_not_sorted(spark, split, capsys):
+    model = train_label_model(split[1], ["entity"])
+    label_entities(model, split[0].post_texts).explain()
+    above = capsys.readouterr().out.split("Generate inline")[0]
+    assert "Aggregate" in above and above.rindex("HashAggregate") > above.rfind("SortAggregate")
+
+
 def test_each_query_meets_its_bar(spark, medium_dir):
     c = Corpus(spark, medium_dir)
     english = c.landing.export_rows.where("lang = 'en'").select(F.col("status_id").alias("tweet_id"))
