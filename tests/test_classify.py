@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from postsift.operators import classify
 from postsift.operators.classify import (LabelModel, classify_with, label_entities, post_texts, register_model,
                                          train_label_model, training_examples)
 from postsift.plans import labelling
@@ -76,6 +77,21 @@ def test_phrases_are_not_sorted(spark, split, capsys):
     assert "Aggregate" in above and above.rindex("HashAggregate") > above.rfind("SortAggregate")
 
 
+def test_examples_in_many_parts_are_trained_on_in_few(spark, split, monkeypatch):
+    parts, real = [], classify._estimator
+
+    class Watched:
+        def __init__(self, *settings):
+            self.estimator = real(*settings)
+
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return self.estimator.fit(rows)
+    monkeypatch.setattr(classify, "_estimator", Watched)
+    train_label_model(split[1].repartition(12), ["topic"])
+    assert parts == [2]
+
+
 def test_each_query_meets_its_bar(spark, medium_dir):
     c = Corpus(spark, medium_dir)
     english = c.landing.export_rows.where("lang = 'en'").select(F.col("status_id").alias("tweet_id"))
