@@ -4,7 +4,7 @@ import pytest
 
 from postsift.plans import relabelling, sharing
 from postsift.plans.jobs import normalize_flat
-from postsift.plans.warehouse import clean_zone, scan_clean, warehouse
+from postsift.plans.warehouse import TableSet, clean_zone, scan_clean, warehouse
 from postsift.operators import runs
 from postsift.schemas import SENTIMENTS
 from tests.builders import export_rows, keyword_runs
@@ -77,3 +77,10 @@ def test_stopped_relabelling_is_finished_by_the_next_call(spark, tmp_dir, monkey
     assert bag((r.tweet_id, r.sentiment, r.emotion) for r in wh.current("tweets").collect()) == bag(
         (r[0], "positive", "joy") for r in rows)
     assert {r.old_sentiment for r in relabelling.relabel(wh, Loud()).collect()} == {"positive"}
+
+
+def test_all_runs_are_loaded_together(spark, small_dir, monkeypatch):
+    loads, real = [], TableSet.load
+    monkeypatch.setattr(TableSet, "load", lambda self, table, *rest: loads.append(table) or real(self, table, *rest))
+    relabelling.relabel_warehouse(spark, small_dir)
+    assert sorted(loads) == ["hashtags", "mentions", "tweets", "tweets", "urls", "users"]
