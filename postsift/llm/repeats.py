@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +25,11 @@ from postsift.llm.texts import Block, blocks, prefix_sums, span_hashes
 from postsift.session import stored
 
 LENGTH, ANCHOR = 100, 20
+SIDE = (LENGTH - ANCHOR) // 2
 # Passages around an anchor with more occurrences are dealt in runs of 8 by what all 8 share.
 HOT, RUN = 1000, 8
-INDEX_BYTES = 8 << 20
+# Bytes of text for each index. Building one takes some 200 times the bytes of its contexts.
+INDEX_BYTES = 1 << 20
 
 
 class Stretches(NamedTuple):
@@ -166,10 +169,25 @@ def _suffix_order(symbols: np.ndarray, left: np.ndarray, marks: int) -> tuple[np
     return np.argsort(rank), half, rest
 
 
+def _alone(frame: pd.DataFrame) -> np.ndarray:
+    """Whether a context surely shares no passage with another one; a context never repeats itself.
+
+    Contexts that share a passage also share the ``SIDE`` bytes before or behind its anchor.
+    """
+    sizes = frame["context"].map(len).to_numpy()
+    sums = prefix_sums(np.frombuffer(b"".join(frame["context"]), np.uint8))
+    anchor = np.cumsum(sizes) - sizes + frame["anchor_at"].to_numpy()
+    alone = np.ones(len(frame), bool)
+    for first, last in ((-SIDE, ANCHOR), (0, ANCHOR + SIDE)):
+        inside = np.flatnonzero((frame["anchor_at"] + first >= 0) & (frame["anchor_at"] + last <= sizes))
+        shared = pd.Series(span_hashes(sums, anchor[inside] + first, anchor[inside] + last)).duplicated(keep=False)
+        alone[inside[shared]] = False
+    return alone
+
+
 def _index(frame: pd.DataFrame) -> pd.DataFrame:
     """The repeated passages of each context's first occurrence, as runs of places from ``low``."""
-    # Equal passages have equal ``deal``, and a context never repeats itself.
-    alone = ~frame["deal"].duplicated(keep=False)
+    alone = _alone(frame)
     lone, frame = frame[alone], frame[~alone].sort_values(["id", "low"])
     nothing = pd.DataFrame({"id": lone["id"], "low": lone["low"], "begin": [[]] * len(lone), "end": [[]] * len(lone)})
     if frame.empty:
@@ -198,14 +216,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(2 ** 63 - 1)).alias("id"),
                         F.encode(F.coalesce(text_col, F.lit("")), "utf-8").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    seen = texts.mapInArrow(_anchors, "id long, anchor long")
-    often = seen.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = stored(seen.join(often, "anchor").groupBy("id").agg(
+    # Counting and joining read the same shuffled rows, so the anchors are found once. (A plain ``explode``
+    # would filter one side before the shuffle.)
+    seen = texts.mapInArrow(_anchors, "anchor long, ids array<long>").repartition("anchor")
+    often = seen.groupBy("anchor").agg(F.sum(F.size("ids")).alias("n")).where("n > 1")
+    repeated = stored(seen.join(often, "anchor").select(F.explode_outer("ids").alias("id"), "anchor", "n").groupBy("id").agg(
         F.collect_set("anchor").alias("anchors"),
         F.collect_set(F.when(F.col("n") > HOT, F.col("anchor"))).alias("hot")), "repeated-anchors")
 
-    contexts = texts.join(repeated, "id").mapInArrow(_contexts, "deal long, context binary, id long, low long")
-    firsts = contexts.groupBy("deal", "context").agg(F.min(F.struct("id", "low")).alias("first")).select(
+    contexts = texts.join(repeated, "id").mapInArrow(_contexts, "deal long, context binary, id long, low long, anchor_at long")
+    firsts = contexts.groupBy("deal", "context").agg(F.min(F.struct("id", "low", "anchor_at")).alias("first")).select(
         F.pmod("deal", F.lit(size // INDEX_BYTES + 1)).alias("part"), "deal", "context", "first.*")
     spans = firsts.groupBy("part").applyInPandas(_index, "id long, low long, begin array<int>, end array<int>")
     known = spans.groupBy("id").agg(F.collect_list(F.struct("low", "begin", "end")).alias("firsts"))
@@ -215,13 +235,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every anchor of every text, twice where it anchors two stretches."""
+    """The anchors of each block, with the texts that have them, twice where one anchors two stretches."""
     for batch in batches:
         for block in blocks(batch.column(1)):
             found = stretches(block, prefix_sums(block.data))
             ids = batch.column(0).slice(block.first, len(block.bounds) - 1)
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(found.text)), pa.array(found.anchor)],
-                                             names=["id", "anchor"])
+            order = np.argsort(found.anchor, kind="stable")
+            anchor = found.anchor[order]
+            first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else order
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(anchor)), pa.int32()),
+                                             ids.take(pa.array(found.text[order])))
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[first]), lists], names=["anchor", "ids"])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +257,8 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             context = [data[a:b + LENGTH] for a, b in zip(found.low.tolist(), found.high.tolist())]
             yield pa.RecordBatch.from_arrays([
                 pa.array(deal), pa.array(context, pa.binary()), rows["id"].take(pa.array(found.text)),
-                pa.array(found.low - block.bounds[found.text])], names=["deal", "context", "id", "low"])
+                pa.array(found.low - block.bounds[found.text]), pa.array(found.place - found.low)],
+                names=["deal", "context", "id", "low", "anchor_at"])
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple[Block, dict[str, pa.Array]]]:
@@ -242,19 +267,25 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple[Block, dict[str, pa.Array]]]:
         yield block, {name: batch.column(name).slice(block.first, n) for name in batch.schema.names if name != "text"}
 
 
+def _sizes(lists: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+
+
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, rows in _rows(batch):
             found, _ = _chosen(block, rows["anchors"], rows["hot"])
-            own = [{f["low"]: f for f in firsts or ()} for firsts in rows["firsts"].to_pylist()]
-            depth = np.zeros(len(block.data) + 1, np.int32)
-            for low, high, text in zip(found.low.tolist(), found.high.tolist(), found.text.tolist()):
-                first = own[text].get(low - int(block.bounds[text]))
-                # Only the first occurrence of a context can hold passages that are new.
-                for begin, end in zip(first["begin"], first["end"]) if first else ((0, high - low + 1),):
-                    depth[low + begin] += 1
-                    depth[low + end - 1 + LENGTH] -= 1
-            gone = np.cumsum(depth[:-1]) > 0
+            firsts = rows["firsts"].flatten()
+            text = np.repeat(np.arange(len(block.bounds) - 1), _sizes(rows["firsts"]))
+            low = firsts.field("low").to_numpy(zero_copy_only=False).astype(np.int64) + block.bounds[text]
+            begin, end = (np.repeat(low, _sizes(firsts.field(name)))
+                          + firsts.field(name).flatten().to_numpy(zero_copy_only=False) for name in ("begin", "end"))
+            # Only the first occurrence of a context can hold passages that are new.
+            later = ~np.isin(found.low, low)
+            up = np.concatenate([begin, found.low[later]])
+            down = np.concatenate([end - 1, found.high[later]]) + LENGTH
+            size = len(block.data) + 1
+            gone = np.cumsum(np.bincount(up, minlength=size) - np.bincount(down, minlength=size))[:-1] > 0
             out = []
             for a, b in zip(block.bounds[:-1], block.bounds[1:]):
                 part = gone[a:b]

@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 
 from postsift.llm import repeats
@@ -48,6 +49,28 @@ def test_matches_brute_force(spark, monkeypatch, hot):
     assert {r.id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == brute(docs)
 
 
+def test_only_contexts_that_can_share_a_passage_are_indexed(monkeypatch):
+    anchor, rng = b"<an anchor of twenty", random.Random(5)
+
+    def noise(n):
+        return bytes(rng.choices(range(97, 123), k=n))
+    left, right = noise(50), noise(30)
+    contexts = [noise(50) + anchor + noise(30) for _ in range(50)] + [
+        noise(9) + left + anchor + right, left + anchor + right + noise(7)]
+    frame = pd.DataFrame({"deal": 1, "context": contexts, "id": range(52), "low": 0,
+                          "anchor_at": [c.index(anchor) for c in contexts]})
+    indexed = []
+
+    class Counted(repeats.RunIndex):
+        def __init__(self, chosen):
+            indexed.extend(chosen)
+            super().__init__(chosen)
+    monkeypatch.setattr(repeats, "RunIndex", Counted)
+    found = repeats._index(frame).set_index("id")
+    assert indexed == contexts[50:]
+    assert [(i, list(found.begin[i]), list(found.end[i])) for i in range(52) if len(found.begin[i])] == [(51, [0], [1])]
+
+
 def test_repeated_ids_and_empty_table(spark):
     text = " ".join(map(str, range(100)))
     frame = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (2, text, "x")], SCHEMA)
