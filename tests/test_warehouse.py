@@ -6,6 +6,7 @@ from postsift.plans import jobs
 from postsift.plans.corpus import Corpus
 from postsift.plans.labelling import label_model
 from postsift.plans.warehouse import TableSet, warehouse
+from postsift.session import PARTITION_ROWS, spread
 
 
 def counts(wh, runs):
@@ -63,3 +64,31 @@ def test_scan_clean_reads_back_one_run(spark, small_dir, tmp_dir):
     assert sorted(got.select("tweet_id", "tag").collect()) == sorted(want.select("tweet_id", "tag").collect())
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_each_text_is_labelled_once(spark):
+    scored = []
+
+    class Model:
+        labels = {"entity": ["person"]}
+
+        def transform(self, rows, text_col="text", tasks=None, score_tasks=()):
+            scored.append(rows.where(f"{text_col} = 'a b'").count())
+            return rows.select("*", *(F.when(F.col(text_col).isNotNull(), F.lit("person")).alias(t) for t in tasks),
+                               *(F.lit(0.9).alias(f"{t}_score") for t in score_tasks))
+    posts = spark.createDataFrame([(i, "a b" if i else None, None) for i in range(5)],
+                                  "tweet_id int, text string, created_at string")
+    got = jobs.labelled_posts(posts, Model()).collect()
+    assert scored == [1, 2]  # the text itself; then the text as a whole and as its only phrase
+    assert sorted((r.tweet_id, r.topic, r.entity) for r in got) == [(0, None, None)] + [
+        (i, "person", "person") for i in range(1, 5)]
+
+
+def test_larger_inputs_are_dealt_over_more_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(setting, None)
+    with spread(spark, 50 * PARTITION_ROWS + 1):
+        assert spark.conf.get(setting) == "51"
+    with spread(spark, 1):
+        assert spark.conf.get(setting) == spark.conf.get("spark.sql.shuffle.partitions")
+    assert spark.conf.get(setting, None) == before
