@@ -4,8 +4,10 @@ from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from postsift.plans import dashboard
+from postsift.operators import measures
+from postsift.plans import dashboard, jobs
 from postsift.plans.dashboard import Filters
 from postsift.plans.warehouse import warehouse
 
@@ -93,3 +95,20 @@ def test_second_refresh_needs_a_new_folder(wh, tmp_dir):
     dashboard.refresh(wh, Filters(runs=[A]), f"{tmp_dir}/once")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         dashboard.refresh(wh, Filters(runs=[A]), f"{tmp_dir}/once")
+
+
+def test_no_join_that_grows_with_the_posts_is_broadcast(spark, wh, monkeypatch):
+    """However small the files are, so that the driver never gathers ids or labels of all posts."""
+    class Model:
+        labels = {"entity": ["person"]}
+
+        def transform(self, rows, text_col="text", tasks=None, score_tasks=()):
+            return rows.select("*", *(F.lit("person").alias(t) for t in tasks), *(F.lit(0.9).alias(f"{t}_score") for t in score_tasks))
+    planned = [jobs.labelled_posts(wh.table("tweets").select("tweet_id", "text", "created_at"), Model())]
+    real = dashboard.stored
+    monkeypatch.setattr(dashboard, "stored", lambda df, purpose: planned.append(df) or real(df, purpose))
+    s = dashboard.filtered_star(wh, Filters())
+    planned += [measures.stats_by_sentiment(s.posts, s.users), dashboard.mention_edges(s)]
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in planned]
+    assert sum("SortMergeJoin" in plan for plan in plans) == 9
+    assert not [plan for plan in plans if "Broadcast" in plan]
